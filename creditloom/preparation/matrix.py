@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from creditloom.features.groups import master_table
 from creditloom.functions import columns, literal, one_of, rows_of
 from creditloom.operators.auc import exact_auc
 from creditloom.operators.frames import feature_values
@@ -69,6 +70,11 @@ def model_matrix(master: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return fill_gaps(rows, ZERO_FILLED, MEDIAN_FILLED).selectExpr("*", f"{is_complete} AS is_complete")
 
 
+def matrix_from_mart(mart: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The model matrix of a mart. Columns to `keep` are carried along, which saves joining them back."""
+    return model_matrix(master_table(mart, keep), keep)
+
+
 def as_vectors(matrix: DataFrame) -> DataFrame:
     """The matrix with its features gathered into the array `features`."""
     return matrix.selectExpr("*", f"{FEATURE_VECTOR} AS features").drop(*MODEL_FEATURES, "is_complete")

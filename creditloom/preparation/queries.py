@@ -17,7 +17,7 @@ from creditloom.warehouse.queries import mart_portfolio
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18 features that do not leak the label, with their gaps filled: what models train on and score."""
-    return matrix_with(spark, data_dir)
+    return matrix.matrix_from_mart(mart_portfolio(spark, data_dir))
 
 
 def null_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_aware_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest fifth of the borrowers as test rows, so that a model is judged on the future."""
-    rows = matrix_with(spark, data_dir, "origination_date").where("is_complete")
+    rows = matrix.matrix_from_mart(mart_portfolio(spark, data_dir), ["origination_date"]).where("is_complete")
     return splits.time_aware_split(rows.select("customer_id", LABEL, "origination_date"))
 
 
@@ -54,30 +54,30 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact five nearest minority neighbours of each minority row among the earlier borrowers."""
-    return oversampling.minority_neighbors(split_by_time(spark, data_dir).where(TRAIN))
+    return oversampling.minority_neighbors(_by_time(spark, data_dir).where(TRAIN))
 
 
 def smote_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly those five neighbours, found by sending far fewer rows to other cells."""
-    return oversampling.minority_neighbors(split_by_time(spark, data_dir).where(TRAIN), oversampling.APPROXIMATE)
+    return oversampling.minority_neighbors(_by_time(spark, data_dir).where(TRAIN), oversampling.APPROXIMATE)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic rows that balance the earlier borrowers, each traceable to its two real parents."""
-    training = split_by_time(spark, data_dir).where(TRAIN)
+    training = _by_time(spark, data_dir).where(TRAIN)
     return oversampling.synthetic_rows(training, classes.ClassCounts.of(training))
 
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everybody's model features, standardised with statistics of the earlier borrowers only."""
-    rows = split_by_time(spark, data_dir)
+    rows = _by_time(spark, data_dir)
     named = (f"scaled[{place}] AS {name}" for place, name in enumerate(MODEL_FEATURES))
     return with_scaled(rows, fit_scales(rows.where(TRAIN))).selectExpr("customer_id", "split", *named, LABEL)
 
 
 def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable sample of 200 later borrowers whose predictions get explained."""
-    return splits.explanation_sample(split_by_time(spark, data_dir).where(TEST).select("customer_id", LABEL, "features"))
+    return splits.explanation_sample(_by_time(spark, data_dir).where(TEST).select("customer_id", LABEL, "features"))
 
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +85,11 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(workspace_with_master(spark, data_dir)).rows
 
 
-def matrix_with(spark: SparkSession, data_dir: str, *mart_columns: str) -> DataFrame:
-    """The model matrix with further columns of the mart, carried along so that no join is needed."""
-    return matrix.model_matrix(master_table(mart_portfolio(spark, data_dir), mart_columns), mart_columns)
-
-
-def split_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.time_aware_split(matrix.complete_rows(matrix_with(spark, data_dir, "origination_date")))
-
-
 def workspace_with_master(spark: SparkSession, data_dir: str) -> Workspace:
     workspace = Workspace.scratch(spark)
     workspace.features(MASTER).replace(master_table(mart_portfolio(spark, data_dir)))
     return workspace
+
+
+def _by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.split_mart_by_time(mart_portfolio(spark, data_dir))

@@ -9,7 +9,7 @@ from creditloom.functions import SEED, iso_date, random_ticket
 from creditloom.operators.ordering import numbered
 from creditloom.operators.sampling import draw_sample
 from creditloom.preparation.classes import TEST_SHARE, ClassCounts
-from creditloom.preparation.matrix import LABEL
+from creditloom.preparation.matrix import LABEL, complete_rows, matrix_from_mart
 from creditloom.session import materialize
 
 TRAIN = "split = 'train'"
@@ -40,6 +40,11 @@ def time_aware_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFra
     return dated.withColumn("cutoff_date", cutoff).selectExpr("*", "IF(originated_on > cutoff_date, 'test', 'train') AS split")
 
 
+def split_mart_by_time(mart: DataFrame) -> DataFrame:
+    """The mart's complete customers as feature vectors, on the sides of `time_aware_split`."""
+    return time_aware_split(complete_rows(matrix_from_mart(mart, ["origination_date"])))
+
+
 def explanation_sample(test_rows: DataFrame, size: int = EXPLAINED_ROWS) -> DataFrame:
     """A repeatable, evenly drawn sample of customers, numbered by `sample_no`."""
     return draw_sample(test_rows, "customer_id", size, "explanations")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions import literal
-from creditloom.preparation.matrix import as_vectors, complete_rows
-from creditloom.preparation.queries import matrix_with, model_matrix
+from creditloom.preparation.matrix import as_vectors, complete_rows, matrix_from_mart
+from creditloom.preparation.queries import model_matrix
 from creditloom.registry.cards import BASELINE, SCORER, challenger_ids, champion_id
 from creditloom.reports.policy import MONEY_COLUMNS, score_cutoffs
 from creditloom.scoring import importance, shapley
@@ -12,6 +12,7 @@ from creditloom.scoring.comparison import swap_sets
 from creditloom.scoring.forest import Forest, load_forest, load_forests
 from creditloom.scoring.linear import LinearModel
 from creditloom.sources.inputs import read_input
+from creditloom.warehouse.queries import mart_portfolio
 
 
 def champion_batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def champion_challenger_swap(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_cutoff_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio that would remain if the champion's score decided, at ten cut-offs."""
     _, champion = _champion(spark, data_dir)
-    return score_cutoffs(champion.score(as_vectors(matrix_with(spark, data_dir, *MONEY_COLUMNS))))
+    return score_cutoffs(champion.score(as_vectors(matrix_from_mart(mart_portfolio(spark, data_dir), MONEY_COLUMNS))))
 
 
 def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from creditloom.sources.workspace import Workspace
 from creditloom.streaming.runner import stream_into
 from creditloom.warehouse import tables
 
+IDENTIFIED = "customer_id IS NOT NULL"
+
 
 def maintain_mart(workspace: Workspace, events: Events, every: str | None = None) -> Table:
     """Upsert the mart row of every customer that a batch touches.
@@ -32,8 +34,8 @@ def maintain_mart(workspace: Workspace, events: Events, every: str | None = None
     activity = union_all(
         [
             events.applications.selectExpr("*", "true AS is_application"),
-            events.repayments.select("*", *columns(tables.LATENESS)),
-            events.signals.selectExpr("*", "true AS is_signal"),
+            events.repayments.where(IDENTIFIED).select("*", *columns(tables.LATENESS)),
+            events.signals.where(IDENTIFIED).selectExpr("*", "true AS is_signal"),
         ]
     )
     profile = {name: tables.CUSTOMER_PROFILE[name] for name in tables.PROFILE_IN_MART}
@@ -78,7 +80,7 @@ def track_first_delinquency(workspace: Workspace, repayments: DataFrame, every:
         first_ts="earliest.ts",
         first_dpd="earliest.days_past_due",
     )
-    serious = repayments.where(f"customer_id IS NOT NULL AND {tables.SERIOUSLY_LATE}")
+    serious = repayments.where(IDENTIFIED).where(tables.SERIOUSLY_LATE)
     customers = serious.groupBy("customer_id").agg(*record).select("customer_id", *first, "worst_dpd", "last_ts")
     return stream_into(workspace.table("live/first_delinquency", key="customer_id"), customers, "update", every=every)
 
@@ -87,7 +89,7 @@ def maintain_online_store(workspace: Workspace, signals: DataFrame, every: str |
     """Keep each customer's behavioural features, by the same rules as the offline ones."""
     freshness = {"signal_rows": "count(*)", "last_ts": "max(ts)"}
     features = (
-        signals.where("customer_id IS NOT NULL")
+        signals.where(IDENTIFIED)
         .groupBy("customer_id")
         .agg(*columns(freshness | tables.SIGNAL_TOTALS))
         .select("customer_id", *freshness, *columns(tables.SIGNALS_OR_DEFAULTS))

@@ -54,18 +54,22 @@ def current_events(workspace: Workspace, topic: Topic) -> Table:
     return workspace.table(f"lake/current_{topic.name}", partition_by=MONTH_FOLDERS, key="event_id")
 
 
-def merge_events(target: Table, topic: Topic, delivered: DataFrame) -> DataFrame:
-    """Merge accepted lines into `target` by event id; of several for one event the last line wins.
+def last_words(delivered: DataFrame, topic: Topic) -> DataFrame:
+    """One materialized row per event: of several accepted lines with one event id, the last."""
+    event = f"max_by(struct({', '.join(topic.columns)}), line_id)"
+    return materialize(delivered.groupBy("event_id").agg(*columns(event=event)).select("event.*"))
 
-    Returns the `action` taken on each delivered event: 'inserted', 'updated' or 'unchanged'. Only the
-    first two are written, in one commit, so a merge that stopped midway can simply be run again.
+
+def merge_events(target: Table, events: DataFrame) -> DataFrame:
+    """Merge `last_words` into `target`, and return each one's `action`: 'inserted', 'updated' or 'unchanged'.
+
+    Only the first two kinds are written, in one commit, so a merge that stopped midway can be run again.
     """
-    event = f"struct({', '.join(topic.columns)})"
-    latest = materialize(delivered.groupBy("event_id").agg(*columns(new=f"max_by({event}, line_id)")))
+    event, ids = f"struct({', '.join(events.columns)})", events.select("event_id")
     stored = target.read().selectExpr("event_id", f"{event} AS old")
-    if fits_broadcast(latest.select("event_id")):
-        stored = keep_keys(stored, latest.select("event_id"), broadcast=True)
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN old <=> new THEN 'unchanged' ELSE 'updated' END AS action"
-    changes = materialize(latest.join(stored, "event_id", "left").selectExpr("new.*", action))
+    if fits_broadcast(ids):
+        stored = keep_keys(stored, ids, broadcast=True)
+    action = f"CASE WHEN old IS NULL THEN 'inserted' WHEN old <=> {event} THEN 'unchanged' ELSE 'updated' END"
+    changes = materialize(events.join(stored, "event_id", "left").selectExpr(*events.columns, f"{action} AS action"))
     target.upsert(with_month_folders(changes.where("action <> 'unchanged'").drop("action")))
     return changes.select("event_id", "action")

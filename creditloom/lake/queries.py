@@ -43,9 +43,10 @@ def lake_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_upsert_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly delivered repayments into the stored ones, so that a re-sent event replaces its old row."""
     target = loading.current_events(Workspace.scratch(spark), REPAYMENTS)
-    target.replace(loading.with_month_folders(read_input(spark, data_dir, "repayments").distinct()))
+    known = loading.with_month_folders(read_input(spark, data_dir, "repayments").distinct())
     delivered = lines.accepted_events(read_input(spark, data_dir, "topic_lines"), REPAYMENTS)
-    actions = loading.merge_events(target, REPAYMENTS, delivered)
+    _, resent = in_parallel(spark, [lambda: target.replace(known), lambda: loading.last_words(delivered, REPAYMENTS)])
+    actions = loading.merge_events(target, resent)
     merged = target.read().join(actions, "event_id", "left")
     return merged.selectExpr(*REPAYMENTS.columns, "coalesce(action, 'kept') AS action")
 

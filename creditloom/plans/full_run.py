@@ -10,12 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from creditloom.features.store import MASTER, FeatureStore
+from creditloom.lake.conformance import admit_events
 from creditloom.plans.layers import register_run
 from creditloom.preparation.prepared import prepare
 from creditloom.quality.gate import validate
 from creditloom.registry.store import Registry
 from creditloom.session import small_frame
 from creditloom.sources.files import DocumentFolder
+from creditloom.sources.inputs import Events
 from creditloom.sources.workspace import Workspace
 from creditloom.streaming.ingestion import LineSource, ingest
 from creditloom.training.experiment import TrainingRun
@@ -30,6 +32,11 @@ class GateClosed(Exception):
         self.checks_passed = checks_passed
 
 
+def load_history(workspace: Workspace, events: Events) -> None:
+    """Start the lake from existing event tables, setting aside what does not conform. It happens only once."""
+    admit_events(workspace, events, Batch("history"))
+
+
 def run_all(workspace: Workspace, source: LineSource, run: TrainingRun) -> DataFrame:
     """One row per stage: 'done', 'failed' or 'skipped', and how many things it `produced`."""
     finished = DocumentFolder(workspace.spark, workspace.path(f"runs/{run.run_id}/stages"))

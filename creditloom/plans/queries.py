@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions import literal
-from creditloom.lake.conformance import admit_events, conforming, set_aside
+from creditloom.lake.conformance import conforming, set_aside
 from creditloom.plans import layers
-from creditloom.plans.full_run import run_all
+from creditloom.plans.full_run import load_history, run_all
 from creditloom.preparation.queries import workspace_with_master
 from creditloom.registry.store import Registry
 from creditloom.session import in_parallel
@@ -41,6 +41,6 @@ def train_register_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_to_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the topic lines to a lake of the conforming events, run all three layers, and report each stage."""
     workspace = Workspace.scratch(spark)
-    admit_events(workspace, read_events(spark, data_dir))
+    load_history(workspace, read_events(spark, data_dir))
     Registry(workspace).start_from(read_input(spark, data_dir, "model_cards"))
     return run_all(workspace, line_source(spark, data_dir), TrainingRun(workspace))

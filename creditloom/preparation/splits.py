@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions import SEED, iso_date, random_ticket
+from creditloom.functions import SEED, iso_date, literal, random_ticket
 from creditloom.operators.ordering import numbered
 from creditloom.operators.sampling import draw_sample
 from creditloom.preparation.classes import TEST_SHARE, ClassCounts
@@ -36,8 +36,9 @@ def time_aware_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFra
     so_far, everyone = "sum(count) OVER (ORDER BY originated_on)", "sum(count) OVER ()"
     days = dated.where("originated_on IS NOT NULL").groupBy("originated_on").count()
     enough = f"{train_share.denominator} * {so_far} >= {train_share.numerator} * {everyone} AS is_enough"
-    cutoff = days.selectExpr("originated_on", enough).where("is_enough").agg(F.min("originated_on")).scalar()
-    return dated.withColumn("cutoff_date", cutoff).selectExpr("*", "IF(originated_on > cutoff_date, 'test', 'train') AS split")
+    cutoff = days.selectExpr("unix_date(originated_on) AS day", enough).where("is_enough").agg(F.min("day")).first()[0]
+    bounded = dated.selectExpr("*", f"date_from_unix_date({literal(cutoff)}) AS cutoff_date")
+    return bounded.selectExpr("*", "IF(originated_on > cutoff_date, 'test', 'train') AS split")
 
 
 def split_mart_by_time(mart: DataFrame) -> DataFrame:

@@ -115,11 +115,11 @@ def failing_customers(master: DataFrame) -> DataFrame:
     """One row per customer and row check that they break, with the offending value."""
     checks = (*RISK_CHECKS, *BEHAVIORAL_CHECKS, INCOME_CHECK)
     verdicts = rows_of(
-        {"check_name": literal(check.name), "bad_value": f"try_cast({check.column} AS DOUBLE)", "is_broken": check.is_broken}
+        {"check_name": f"IF({check.is_broken}, '{check.name}', NULL)", "bad_value": f"try_cast({check.column} AS DOUBLE)"}
         for check in checks
     )
-    offenders = master.withColumnRenamed("is_delinquent", "label").where(" OR ".join(check.is_broken for check in checks))
-    return offenders.selectExpr("customer_id", verdicts).where("is_broken").drop("is_broken")
+    judged = master.withColumnRenamed("is_delinquent", "label").selectExpr("customer_id", verdicts)
+    return judged.where("check_name IS NOT NULL")
 
 
 def _run(rows: DataFrame, row_checks: Sequence[RowCheck], table_checks: dict[str, str]) -> DataFrame:

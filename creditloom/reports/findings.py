@@ -3,6 +3,8 @@
 Each is one aggregation of the mart. Only its few result rows are ordered and numbered.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 
 from creditloom.functions import columns, iso_date, literal, lookup, one_of, percent, quarter_label, rounded
@@ -57,7 +59,8 @@ def channel_report(mart: DataFrame) -> DataFrame:
 
     Spellings that differ in case stay separate rows but get the same labels.
     """
-    known_as = "lower(acquisition_channel)"
+    # The known names are ASCII, so `lower` and the Unicode case tables that it first loads are not needed.
+    known_as = f"translate(acquisition_channel, '{ascii_uppercase}', '{ascii_lowercase}')"
     days = rounded("avg(avg_approval_turnaround_days)", 1)
     figures = columns(
         channel=lookup(known_as, CHANNEL_NAMES, otherwise="acquisition_channel"),

@@ -1,5 +1,6 @@
 """The Spark session, and the few things that every job needs from it."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -70,6 +71,11 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable]) -> list:
         return [action.result() for action in running]
 
 
+def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
+    """Enough tasks that none has more than `most` rows, and up to one per core while each keeps `least`."""
+    return max(math.ceil(rows / most), min(spark.sparkContext.defaultParallelism, rows // least), 1)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that is meant to be small. A larger one is an error, never cut short."""
     found = rows.limit(limit + 1).collect()

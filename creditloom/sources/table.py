@@ -12,6 +12,7 @@ from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.session import small_frame
@@ -95,10 +96,12 @@ class Table:
         if not commit.upserts:
             return base
         changed = self._scan(commit, commit.upserts)
+        changed_keys = changed.selectExpr(f"{self.key} AS _changed")
+        untouched = base.join(changed_keys, F.expr(f"{self.key} <=> _changed"), "left_anti")
         if len(commit.upserts) > 1:
             age = f"row_number() OVER (PARTITION BY {self.key} ORDER BY table_version DESC) AS _age"
             changed = changed.selectExpr("*", age).where("_age = 1").drop("_age")
-        return base.join(changed, base[self.key].eqNullSafe(changed[self.key]), "left_anti").unionByName(changed)
+        return untouched.unionByName(changed)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, note: str = "") -> "Table":
         """Make `rows` the whole table."""

@@ -12,7 +12,7 @@ from creditloom.preparation.queries import model_matrix, workspace_with_master
 from creditloom.preparation.scaling import fit_scales, with_scaled
 from creditloom.preparation.splits import TEST, TRAIN, split_mart_by_time
 from creditloom.scoring.linear import INTERCEPT
-from creditloom.session import materialize, small_frame
+from creditloom.session import small_frame
 from creditloom.sources.workspace import Workspace
 from creditloom.training.boosting import fit_boosted_trees
 from creditloom.training.experiment import COMPARISON, TrainingRun, explain_sample
@@ -27,7 +27,7 @@ def logistic_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There are no rows if those borrowers lack a class.
     """
-    train = materialize(split_mart_by_time(mart_portfolio(spark, data_dir)).where(TRAIN))
+    train = split_mart_by_time(mart_portfolio(spark, data_dir)).where(TRAIN)
     counts, terms = ClassCounts.of(train), {}
     if all(counts):
         scales = fit_scales(train)
@@ -42,7 +42,7 @@ def boosted_trees_early_stopping(spark: SparkSession, data_dir: str) -> DataFram
 
     There are no rows if the earlier or the later borrowers lack a class.
     """
-    sides = materialize(split_mart_by_time(mart_portfolio(spark, data_dir)).selectExpr("customer_id AS row_key", "split", LABEL, "features"))
+    sides = split_mart_by_time(mart_portfolio(spark, data_dir)).withColumnRenamed("customer_id", "row_key")
     train, later = sides.where(TRAIN), sides.where(TEST)
     held_out = ClassCounts.of(later)
     aucs = fit_boosted_trees(train, later).aucs if all(held_out) and all(ClassCounts.of(train)) else []

@@ -17,16 +17,18 @@ from creditloom.operators.ordering import running_totals
 THRESHOLD = 0.5
 GOOD_GINI = 0.4
 
+IS_USABLE = "probability IS NOT NULL AND outcome IN (0, 1)"
 METRICS = ("auc", "gini", "precision", "recall", "f1")
 VERDICT = f"CASE WHEN gini > {literal(GOOD_GINI)} THEN 'Good' WHEN gini IS NOT NULL THEN 'Needs improvement' END"
 
 
 def usable(predictions: DataFrame) -> DataFrame:
-    known = predictions.where("probability IS NOT NULL AND outcome IN (0, 1)")
-    return known.withColumnsRenamed({"probability": "score", "outcome": "label"})
+    return predictions.where(IS_USABLE).withColumnsRenamed({"probability": "score", "outcome": "label"})
 
 
-def evaluate(predictions: DataFrame, group: Sequence[str] = ("model_id",), largest_group: int | None = None) -> DataFrame:
+def evaluate(
+    predictions: DataFrame, group: Sequence[str] = ("model_id",), largest_group: int | None = None
+) -> DataFrame:
     """Rows used, positives, the confusion counts, and the METRICS at four decimals."""
     counts = columns(rows_used="positives + negatives", fn="positives - tp", tn="negatives - fp")
     figures = {"auc": "auc", "gini": "2 * auc - 1"} | _class_measures("tp", "fp", "fn")
@@ -41,7 +43,7 @@ def model_metrics(predictions: DataFrame, group: Sequence[str] = ("model_id",))
 
 def metrics_by_segment(predictions: DataFrame, customers: DataFrame, segment: str) -> DataFrame:
     """The metrics within each value of a text column of `customers`; '(unknown)' where there is none."""
-    needed = predictions.select("model_id", "customer_id", "probability", "outcome").dropna(subset=["probability", "outcome"])
+    needed = predictions.where(IS_USABLE).select("model_id", "customer_id", "probability", "outcome")
     labelled = lookup_join(needed, customers.select("customer_id", segment), "customer_id")
     return model_metrics(labelled.fillna("(unknown)", [segment]), ("model_id", segment))
 
@@ -88,7 +90,8 @@ def classification_report(predictions: DataFrame) -> DataFrame:
     }
     support = {"Good": "tn + fp", "Bad": "tp + fn"}
     report = rows_of(
-        {"report_row": literal(title), **measures, "support": support.get(title, "everyone")} for title, measures in lines.items()
+        {"report_row": literal(title), **measures, "support": support.get(title, "everyone")}
+        for title, measures in lines.items()
     )
     unrounded = usable(predictions).groupBy("model_id").agg(*confusion).selectExpr("model_id", report)
     return unrounded.select("model_id", "report_row", *columns({name: rounded(name, 2) for name in good}), "support")

@@ -9,7 +9,13 @@ from creditloom.operators.quantiles import summarize
 from creditloom.session import materialize, small_frame
 
 QUARTILES = [0.25, 0.5, 0.75]
-SPREAD = {"min_value": "min_value", "p25": "quantiles[0]", "p50": "quantiles[1]", "p75": "quantiles[2]", "max_value": "max_value"}
+SPREAD = {
+    "min_value": "min_value",
+    "p25": "quantiles[0]",
+    "p50": "quantiles[1]",
+    "p75": "quantiles[2]",
+    "max_value": "max_value",
+}
 # An estimated quartile is off by at most one rank in this many.
 SKETCH_ACCURACY = 2000
 
@@ -18,7 +24,8 @@ def describe(features: DataFrame, decimals: int) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each feature."""
     summary = summarize(_values(materialize(features.drop("customer_id"))), "feature", QUARTILES)
     figures = {"mean_value": "mean_value", "std_value": "std_value"} | SPREAD
-    return summary.select("feature", "n_values", *columns({name: rounded(value, decimals) for name, value in figures.items()}))
+    shown = columns({name: rounded(value, decimals) for name, value in figures.items()})
+    return summary.select("feature", "n_values", *shown)
 
 
 def describe_groups(features: DataFrame) -> DataFrame:
@@ -36,7 +43,8 @@ def estimate_quartiles(features: DataFrame) -> DataFrame:
         max_value="max(value)",
         quantiles=f"percentile_approx(value, {literal(QUARTILES)}, {SKETCH_ACCURACY})",
     )
-    return _values(features.drop("customer_id")).groupBy("feature").agg(*sketch).select("feature", "n_values", *columns(SPREAD))
+    summary = _values(features.drop("customer_id")).groupBy("feature").agg(*sketch)
+    return summary.select("feature", "n_values", *columns(SPREAD))
 
 
 def _values(features: DataFrame) -> DataFrame:

@@ -6,13 +6,16 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An opening brace is escaped too, or Spark would substitute a setting for `${...}` even inside a literal.
+ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\{"})
+
 
 def literal(value) -> str:
     """A Python value as SQL. Floats become doubles, where a bare `1.5` would be a decimal."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(ESCAPES)}'"
     if isinstance(value, float):
         return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, list | tuple):

@@ -34,7 +34,8 @@ def admit_events(workspace: Workspace, events: Events, batch: Batch | None = Non
 def set_aside(workspace: Workspace, events: Events, batch: Batch | None = None) -> None:
     """Append the rows that do not conform to the quarantine."""
     faulty = events.map(violating).with_topics()
-    in_parallel(workspace.spark, (partial(workspace.rejected_events(topic).append, rows, batch) for rows, topic in faulty))
+    writes = (partial(workspace.rejected_events(topic).append, rows, batch) for rows, topic in faulty)
+    in_parallel(workspace.spark, writes)
 
 
 def quarantined_events(workspace: Workspace) -> DataFrame:

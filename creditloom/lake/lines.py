@@ -11,7 +11,12 @@ from creditloom.sources.schemas import Topic, ddl
 
 # Columns whose JSON key differs from their name.
 JSON_KEYS = {"ts": "timestamp"}
-STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"""
+# Spark stops reading after the first JSON value. Inside an envelope, whatever follows that value is noticed.
+ENVELOPED_LINE = """concat('{"events": [', line_text, '], "closed": true}')"""
+HOLDS_ONE_OBJECT = """coalesce(parsed.closed AND parsed.corrupt IS NULL
+    AND size(parsed.events) = 1 AND get(parsed.events, 0) IS NOT NULL, false)"""
 
 
 def judge_lines(lines: DataFrame, topic: Topic) -> DataFrame:
@@ -53,14 +58,12 @@ def salvage_lines(lines: DataFrame, topic: Topic) -> DataFrame:
 
 def _typed_lines(lines: DataFrame, topic: Topic) -> DataFrame:
     fields = ddl({JSON_KEYS.get(name, name): raw_type(sql_type) for name, sql_type in topic.types.items()})
-    # Spark stops reading after the first JSON value. Inside an envelope, whatever follows it is noticed.
-    enveloped = """concat('{"events": [', line_text, '], "closed": true}')"""
-    parsed = f"from_json({enveloped}, 'events array<struct<{fields}>>, closed boolean, corrupt string', {STRICT_JSON})"
-    is_object = "parsed.closed AND parsed.corrupt IS NULL AND size(parsed.events) = 1 AND get(parsed.events, 0) IS NOT NULL"
+    envelope = f"events array<struct<{fields}>>, closed boolean, corrupt string"
+    parsed = f"from_json({ENVELOPED_LINE}, '{envelope}', {STRICT_JSON})"
     return (
         lines.where(rf"topic = {literal(topic.name)} AND line_text RLIKE r'(?U)\S'")
         .selectExpr("*", f"{_once(parsed)} AS parsed")
-        .selectExpr("*", f"coalesce({is_object}, false) AS is_object", "get(parsed.events, 0) AS raw")
+        .selectExpr("*", f"{HOLDS_ONE_OBJECT} AS is_object", "get(parsed.events, 0) AS raw")
         .select("*", *columns({name: typed_value(_raw(name), sql_type) for name, sql_type in topic.types.items()}))
     )
 

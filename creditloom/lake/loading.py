@@ -18,7 +18,9 @@ def with_month_folders(events: DataFrame) -> DataFrame:
     return events.select("*", *columns(year=year_text("ts"), month=month_text("ts")))
 
 
-def append_events(workspace: Workspace, topic: Topic, events: DataFrame, batch: Batch | None = None, note: str = "") -> None:
+def append_events(
+    workspace: Workspace, topic: Topic, events: DataFrame, batch: Batch | None = None, note: str = ""
+) -> None:
     line_id = "line_id" if "line_id" in events.columns else "bigint(NULL) AS line_id"
     workspace.lake(topic).append(with_month_folders(events.selectExpr(line_id, *topic.columns)), batch, note)
 

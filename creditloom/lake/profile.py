@@ -33,7 +33,11 @@ def table_stats(workspace: Workspace, topics: Sequence[Topic] = TOPICS) -> DataF
     for topic in topics:
         lake = workspace.lake(topic)
         events = lake.read()
-        about = {"topic": literal(topic.name), "column_names": literal(events.columns), "table_version": str(lake.version)}
+        about = {
+            "topic": literal(topic.name),
+            "table_version": literal(lake.version),
+            "column_names": literal(events.columns),
+        }
         parts.append(events.select(*columns(about, row_count="count(*)")))
         parts.append(workspace.rejected_lines(topic).read().select(*columns(about, rejected_lines="count(*)")))
     totals = columns(row_count="sum(row_count)", rejected_lines="sum(rejected_lines)")
@@ -51,7 +55,8 @@ def month_profile(events: Events) -> DataFrame:
         first_ts="min(ts)",
         last_ts="max(ts)",
     )
-    return _stacked(events, "year", "month", "event_id", "customer_id", "ts").groupBy("topic", "year", "month").agg(*profile)
+    rows = _stacked(events, "year", "month", "event_id", "customer_id", "ts")
+    return rows.groupBy("topic", "year", "month").agg(*profile)
 
 
 def active_customers(events: Events) -> DataFrame:
@@ -69,7 +74,8 @@ def version_history(workspace: Workspace) -> DataFrame:
     scan therefore describes all snapshots.
     """
     tables = {topic: workspace.lake(topic) for topic in TOPICS}
-    rows = _stacked(Events.per_topic(lambda topic: tables[topic].read_versioned()), "table_version", "customer_id", "ts")
+    versioned = Events.per_topic(lambda topic: tables[topic].read_versioned())
+    rows = _stacked(versioned, "table_version", "customer_id", "ts")
     first_version = "min(table_version) OVER (PARTITION BY topic, customer_id)"
     added = (
         rows.groupBy("topic", "table_version", "customer_id")
@@ -78,12 +84,16 @@ def version_history(workspace: Workspace) -> DataFrame:
         .groupBy("topic", "table_version")
         .agg(*columns(rows_added="sum(added)", newcomers="count_if(is_new)", newest="max(newest)"))
     )
-    notes = [(topic.name, no, table.commit(no).note) for topic, table in tables.items() for no in range(table.version + 1)]
+    notes = [(topic.name, commit.version, commit.note) for topic in TOPICS for commit in tables[topic].history()]
     versions = small_frame(workspace.spark, notes, "topic string, table_version int, note string")
     so_far = "OVER (PARTITION BY topic ORDER BY table_version)"
-    snapshot = columns(row_count=f"sum(rows_added) {so_far}", customers=f"sum(newcomers) {so_far}", last_ts=f"max(newest) {so_far}")
+    snapshot = columns(
+        row_count=f"sum(rows_added) {so_far}", customers=f"sum(newcomers) {so_far}", last_ts=f"max(newest) {so_far}"
+    )
     return added.join(versions, ["topic", "table_version"]).select(*versions.columns, "rows_added", *snapshot)
 
 
 def _stacked(events: Events, *expressions: str) -> DataFrame:
-    return union_all(rows.selectExpr(f"{literal(topic.name)} AS topic", *expressions) for rows, topic in events.with_topics())
+    return union_all(
+        rows.selectExpr(f"{literal(topic.name)} AS topic", *expressions) for rows, topic in events.with_topics()
+    )

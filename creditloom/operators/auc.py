@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions import columns, literal
@@ -19,7 +19,8 @@ AUC = "try_divide(wins, double(positives) * negatives) AS auc"
 
 def count_by_score(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """The positives and negatives at each distinct score. However many rows tie, they become one."""
-    return scores.groupBy(*group, "score").agg(*columns(positives="count_if(label = 1)", negatives="count_if(label = 0)"))
+    counts = columns(positives="count_if(label = 1)", negatives="count_if(label = 0)")
+    return scores.groupBy(*group, "score").agg(*counts)
 
 
 def exact_auc(
@@ -45,6 +46,13 @@ def exact_auc(
     return _combine(parts, group, order, COUNTS).selectExpr(*group, *COUNTS, AUC)
 
 
+def auc_by_position(rows: DataFrame, scores: Column, label: str, size: int) -> DataFrame:
+    """The exact `auc` of each `position` in an array of rival scores, over `size` rows."""
+    # For a plain explode Spark would add a test for empty arrays, and compute `scores` a second time for it.
+    flat = rows.select(F.col(label).alias("label"), F.posexplode_outer(scores).alias("position", "score"))
+    return exact_auc(flat, ["position"], largest_group=size).select("position", "auc")
+
+
 def approximate_auc(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group, exact `positives` and `negatives` and an estimated `auc`, from one pass without a sort.
 
@@ -56,7 +64,8 @@ def approximate_auc(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     )
     # A point weighs as much as its whole class, which keeps the counts whole numbers until the end.
     points = sketches.repartition(*group).selectExpr(*group, "label", "size", "explode(points) AS score")
-    parts = points.groupBy(*group, "score").agg(*columns(positives="sum(size * label)", negatives="sum(size * (1 - label))"))
+    weights = columns(positives="sum(size * label)", negatives="sum(size * (1 - label))")
+    parts = points.groupBy(*group, "score").agg(*weights)
     counts = ("positives", "negatives")
     whole = _combine(parts.selectExpr("*", "0.5D * positives * negatives AS wins"), group, "score", counts)
     return whole.selectExpr(*group, *(f"{name} DIV {SKETCH_POINTS} AS {name}" for name in counts), AUC)

@@ -29,7 +29,8 @@ def run_data_layer(workspace: Workspace, source: LineSource) -> DataFrame:
         "signal_rows": lake[SIGNALS.name].row_count,
         "rejected_lines": sum(table.rejected_lines for table in lake.values()),
     }
-    return portfolio_summary(workspace.mart().read()).select(*columns({name: f"{size}L" for name, size in sizes.items()}), "*")
+    summary = portfolio_summary(workspace.mart().read())
+    return summary.select(*columns({name: f"{size}L" for name, size in sizes.items()}), "*")
 
 
 def run_feature_layer(workspace: Workspace) -> tuple[Verdict, DataFrame]:

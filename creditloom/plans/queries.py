@@ -24,8 +24,8 @@ def events_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build features from the conforming events, and publish the training matrix only if every check passes."""
     workspace, events = Workspace.scratch(spark), read_events(spark, data_dir)
-    steps = [lambda: workspace.mart().replace(mart_portfolio(events.map(conforming))), lambda: set_aside(workspace, events)]
-    in_parallel(spark, steps)
+    mart = mart_portfolio(events.map(conforming))
+    in_parallel(spark, [lambda: workspace.mart().replace(mart), lambda: set_aside(workspace, events)])
     _, summary = layers.run_feature_layer(workspace)
     return summary
 
@@ -35,7 +35,8 @@ def train_register_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = workspace_with_master(spark, data_dir)
     registry = Registry(workspace).start_from(read_input(spark, data_dir, "model_cards"))
     is_new = f"model_id = {literal(layers.run_model_layer(workspace))} AS is_new"
-    return registry.cards().selectExpr("model_id", "model_name", "model_version", "status", "n_features", "metrics.auc", is_new)
+    shown = ("model_id", "model_name", "model_version", "status", "n_features", "metrics.auc")
+    return registry.cards().selectExpr(*shown, is_new)
 
 
 def events_to_champion(spark: SparkSession, data_dir: str) -> DataFrame:

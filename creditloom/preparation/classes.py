@@ -53,8 +53,15 @@ def class_balance(master: DataFrame) -> DataFrame:
     """The classes at each stage of preparation. The later stages follow from counts and are not run."""
     complete = ClassCounts.of(model_matrix(master).where("is_complete"))
     train, test = complete.split()
-    stages = {"master": ClassCounts.of(master), "complete": complete, "train": train, "test": test, "balanced_train": train.balanced()}
+    stages = {
+        "master": ClassCounts.of(master),
+        "complete": complete,
+        "train": train,
+        "test": test,
+        "balanced_train": train.balanced(),
+    }
     rows = [(stage, *counts, counts.positive_weight) for stage, counts in stages.items()]
-    report = small_frame(master.sparkSession, rows, "stage string, positives bigint, negatives bigint, class_weight double")
+    schema = "stage string, positives bigint, negatives bigint, class_weight double"
+    report = small_frame(master.sparkSession, rows, schema)
     share = columns(positive_pct=rounded(percent("positives", "positives + negatives"), 1))
     return report.select("stage", "positives", "negatives", *share, "class_weight")

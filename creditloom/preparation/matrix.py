@@ -45,7 +45,13 @@ LEAKING_FEATURES = (
     "total_emis",
 )
 # A gap in a count or a rate means "none"; a gap in a level is given the typical level.
-ZERO_FILLED = ("avg_shortfall_per_emi", "partial_payment_rate", "volatility_to_balance_ratio", "max_spending_shocks", "missed_bills")
+ZERO_FILLED = (
+    "avg_shortfall_per_emi",
+    "partial_payment_rate",
+    "volatility_to_balance_ratio",
+    "max_spending_shocks",
+    "missed_bills",
+)
 MEDIAN_FILLED = ("avg_balance", "avg_balance_volatility", "avg_cash_flow_ratio", "cash_flow_score", "stress_score")
 
 FEATURE_VECTOR = f"array({', '.join(MODEL_FEATURES)})"

@@ -31,7 +31,8 @@ def time_aware_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFra
 
     The cut-off is found from the count per day, so what is ordered is the calendar and not the customers.
     """
-    dated = materialize(rows.selectExpr("*", f"{iso_date('origination_date')} AS originated_on").drop("origination_date"))
+    originated_on = f"{iso_date('origination_date')} AS originated_on"
+    dated = materialize(rows.selectExpr("*", originated_on).drop("origination_date"))
     train_share = 1 - Fraction(str(test_share))
     so_far, everyone = "sum(count) OVER (ORDER BY originated_on)", "sum(count) OVER ()"
     days = dated.where("originated_on IS NOT NULL").groupBy("originated_on").count()

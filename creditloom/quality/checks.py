@@ -115,7 +115,10 @@ def failing_customers(master: DataFrame) -> DataFrame:
     """One row per customer and row check that they break, with the offending value."""
     checks = (*RISK_CHECKS, *BEHAVIORAL_CHECKS, INCOME_CHECK)
     verdicts = rows_of(
-        {"check_name": f"IF({check.is_broken}, '{check.name}', NULL)", "bad_value": f"try_cast({check.column} AS DOUBLE)"}
+        {
+            "check_name": f"IF({check.is_broken}, {literal(check.name)}, NULL)",
+            "bad_value": f"try_cast({check.column} AS DOUBLE)",
+        }
         for check in checks
     )
     judged = master.withColumnRenamed("is_delinquent", "label").selectExpr("customer_id", verdicts)

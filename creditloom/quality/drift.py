@@ -10,7 +10,8 @@ from creditloom.session import materialize
 
 def income_by_month(applications: DataFrame) -> DataFrame:
     """Each month's exact median income, whether it is plausible, and its ratio to the calendar month before."""
-    events = applications.select("event_id", *columns(start="trunc(date(ts), 'month')", value="income_monthly")).distinct()
+    incomes = columns(start="trunc(date(ts), 'month')", value="income_monthly")
+    events = applications.select("event_id", *incomes).distinct()
     months = summarize(materialize(events.drop("event_id")), "start", [0.5])
     month_before = "ORDER BY 12 * year(start) + month(start) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
     report = columns(

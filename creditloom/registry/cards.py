@@ -71,10 +71,11 @@ def leaderboard(cards: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def with_promotions(cards: DataFrame, is_winner: str) -> DataFrame:
     """Make the cards that meet a condition champions, and archive the other champions of their names."""
-    status = f"""CASE WHEN {is_winner} THEN 'champion'
-        WHEN status = 'champion' AND bool_or({is_winner}) OVER (PARTITION BY model_name) THEN 'archived' ELSE status END"""
+    is_replaced = f"status = 'champion' AND bool_or({is_winner}) OVER (PARTITION BY model_name)"
+    status = f"CASE WHEN {is_winner} THEN 'champion' WHEN {is_replaced} THEN 'archived' ELSE status END"
     return cards.withColumn("status", *columns(status=status))
 
 
 def _first_of_name(eligible: str, order: str) -> str:
-    return f"({eligible} AND row_number() OVER (PARTITION BY model_name ORDER BY {eligible} DESC, {order}, model_id) = 1)"
+    place = f"row_number() OVER (PARTITION BY model_name ORDER BY {eligible} DESC, {order}, model_id)"
+    return f"({eligible} AND {place} = 1)"

@@ -54,7 +54,10 @@ def backtest(signals: DataFrame, repayments: DataFrame, lead_days: tuple[int, in
         .agg(*columns(seen="sum(seen)", followed="sum(IF(is_followed, seen, 0))"))
     )
     outcome = columns(
-        signals="sum(seen)", customers="count(*)", followed_signals="sum(followed)", followed_rate="sum(followed) / sum(seen)"
+        signals="sum(seen)",
+        customers="count(*)",
+        followed_signals="sum(followed)",
+        followed_rate="sum(followed) / sum(seen)",
     )
     return per_customer.groupBy(*flags).agg(*outcome)
 

@@ -72,7 +72,8 @@ def channel_report(mart: DataFrame) -> DataFrame:
         unit_economics=lookup(known_as, CHANNEL_VERDICTS),
     )
     place = lookup(known_as, {channel: place for place, channel in enumerate(CHANNEL_NAMES)})
-    return _in_order(mart.groupBy("acquisition_channel").agg(*figures), f"{place} NULLS LAST, acquisition_channel NULLS LAST")
+    channels = mart.groupBy("acquisition_channel").agg(*figures)
+    return _in_order(channels, f"{place} NULLS LAST, acquisition_channel NULLS LAST")
 
 
 def cohort_report(mart: DataFrame, trends: dict[str, str] = COHORT_TRENDS) -> DataFrame:

@@ -35,6 +35,7 @@ FIGURES = {
     "net_credit_loss_rate": rounded(percent(f"{literal(LOSS_GIVEN_DEFAULT)} * lent_to_delinquent", "lent"), 1),
     "avg_clv": rounded("try_divide(total_clv, clvs)", 0),
 }
+KEPT_SHARE = "try_divide(coalesce(taken, 0), everyone)"
 
 
 class Policy(NamedTuple):
@@ -70,12 +71,12 @@ def evaluate_policies(mart: DataFrame, policies: Sequence[Policy]) -> DataFrame:
         .selectExpr(per_policy, *TOTALS)
         .groupBy(*labels)
         .agg(*columns({name: f"sum({name}) FILTER (WHERE is_taken)" for name in TOTALS}, everyone="sum(taken)"))
-        .select(*labels, *columns(FIGURES), "total_return", *columns(kept_share="try_divide(coalesce(taken, 0), everyone)"))
+        .select(*labels, *columns(FIGURES, total_return="total_return", kept_share=KEPT_SHARE))
     )
 
 
 def what_if(mart: DataFrame, takes: str | None = None) -> DataFrame:
-    """The whole portfolio ('baseline') beside the part that a condition takes ('policy'), by default `restriction()`."""
+    """The whole portfolio ('baseline') beside the part that a condition, by default `restriction()`, takes."""
     scenarios = [Policy({"scenario": "baseline"}, "true"), Policy({"scenario": "policy"}, takes or restriction())]
     return evaluate_policies(mart, scenarios).select("scenario", *FIGURES)
 

@@ -41,4 +41,5 @@ def value_destroying_segments(mart: DataFrame) -> DataFrame:
     )
     losing = finest.cube(*traits).agg(*totals).where("total_return < 0 AND NOT is_everyone")
     labels = columns({name: f"coalesce({name}, '(all)')" for name in traits})
-    return losing.select(*labels, "customers", "delinquent", "total_return", *columns(avg_return="total_return / customers"))
+    average = columns(avg_return="total_return / customers")
+    return losing.select(*labels, "customers", "delinquent", "total_return", *average)

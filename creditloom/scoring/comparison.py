@@ -12,7 +12,8 @@ from creditloom.scoring.forest import Forest
 def swap_sets(rows: DataFrame, champion: Forest, challengers: dict[str, Forest]) -> DataFrame:
     """Customers and their delinquency per challenger and pair of decisions. One pass scores with all models."""
     entries = (part for model_id, forest in challengers.items() for part in (F.lit(model_id), forest.margin()))
-    scored = rows.select(LABEL, champion.margin().alias("margin"), F.create_map(*entries).cast("map<string, double>").alias("rivals"))
+    rivals = F.create_map(*entries).cast("map<string, double>")
+    scored = rows.select(LABEL, champion.margin().alias("margin"), rivals.alias("rivals"))
     decisions = columns(champion_predicted=predicted("margin"), challenger_predicted=predicted("rival_margin"))
     return (
         scored.selectExpr(LABEL, "margin", "explode_outer(rivals) AS (challenger_id, rival_margin)")

@@ -108,4 +108,5 @@ def load_forest(stored_nodes: DataFrame, model_id: str) -> Forest:
 
 
 def node_table(spark: SparkSession, model_id: str, nodes: Sequence[Node]) -> DataFrame:
-    return small_frame(spark, ((node.node_id, model_id, *node[1:]) for node in nodes), SCHEMAS["model_nodes"]).coalesce(1)
+    rows = ((node.node_id, model_id, *node[1:]) for node in nodes)
+    return small_frame(spark, rows, SCHEMAS["model_nodes"]).coalesce(1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.features.groups import BEHAVIORAL
 from creditloom.functions import columns, literal, one_of, random_index, random_ticket, rows_of
 from creditloom.operators.arrays import to_lists, to_matrix
-from creditloom.operators.auc import exact_auc
+from creditloom.operators.auc import auc_by_position
 from creditloom.preparation.matrix import LABEL
 from creditloom.scoring.forest import Forest
 from creditloom.scoring.linear import INTERCEPT
@@ -27,7 +27,8 @@ def tree_importance(nodes: DataFrame) -> DataFrame:
 
 def linear_importance(weights: DataFrame) -> DataFrame:
     """Per model and feature, the size of its weight on the standardised feature."""
-    return weights.where(f"feature <> {literal(INTERCEPT)}").selectExpr("model_id", "feature", "abs(weight) AS importance")
+    features = weights.where(f"feature <> {literal(INTERCEPT)}")
+    return features.selectExpr("model_id", "feature", "abs(weight) AS importance")
 
 
 def top_features(importances: DataFrame, count: int = TOP_FEATURES) -> DataFrame:
@@ -40,7 +41,8 @@ def top_features(importances: DataFrame, count: int = TOP_FEATURES) -> DataFrame
 def rank_warning_signals(explanations: DataFrame, count: int = TOP_SIGNALS) -> DataFrame:
     """The behavioural features with the greatest mean absolute contribution, and which way they push."""
     covariance = "covar_pop(feature_value, contribution)"
-    direction = f"""CASE WHEN min(feature_value) = max(feature_value) OR min(contribution) = max(contribution) THEN 'none'
+    is_constant = "min(feature_value) = max(feature_value) OR min(contribution) = max(contribution)"
+    direction = f"""CASE WHEN {is_constant} THEN 'none'
         WHEN {covariance} > 0 THEN 'higher_is_riskier' WHEN {covariance} < 0 THEN 'lower_is_riskier' ELSE 'none' END"""
     return (
         explanations.where(one_of("feature", BEHAVIORAL.features))
@@ -70,11 +72,11 @@ def permutation_importance(rows: DataFrame, forest: Forest) -> DataFrame:
         replaced = np.eye(len(forest.features) + 1, len(forest.features), k=-1, dtype=bool)
         return to_lists(np.column_stack([forest.margins(np.where(mask, donors, matrix)) for mask in replaced]).round(6))
 
-    scores = paired.select(F.col(LABEL).alias("label"), F.posexplode_outer(margins("features", "donated")).alias("trial", "score"))
+    aucs = auc_by_position(paired, margins("features", "donated"), LABEL, size)
     trials = range(len(forest.features) + 1)
-    side_by_side = columns({f"auc_{trial}": f"max(auc) FILTER (WHERE trial = {trial})" for trial in trials})
+    side_by_side = columns({f"auc_{trial}": f"max(auc) FILTER (WHERE position = {trial})" for trial in trials})
     report = rows_of(
-        {"feature": literal(name), "baseline_auc": "auc_0", "permuted_auc": f"auc_{trial}", "auc_drop": f"auc_0 - auc_{trial}"}
+        {"feature": literal(name), "baseline_auc": "auc_0", "permuted_auc": f"auc_{trial}"}
         for trial, name in enumerate(forest.features, start=1)
     )
-    return exact_auc(scores, ["trial"], largest_group=size).agg(*side_by_side).selectExpr(report)
+    return aucs.agg(*side_by_side).selectExpr(report).selectExpr("*", "baseline_auc - permuted_auc AS auc_drop")

@@ -86,7 +86,8 @@ TOPICS = (APPLICATIONS, REPAYMENTS, SIGNALS)
 
 SCHEMAS = {topic.name: ddl(topic.types) for topic in TOPICS} | {
     "topic_lines": "line_id bigint, topic string, delivery_date date, line_text string",
-    "feature_requests": "request_id bigint, requested_at timestamp_ntz, customer_id string, feature_groups array<string>",
+    "feature_requests": """request_id bigint, requested_at timestamp_ntz, customer_id string,
+        feature_groups array<string>""",
     "model_scores": "model_id string, customer_id string, scored_at timestamp_ntz, probability double, outcome int",
     "model_cards": """model_id string, model_name string, model_version int, status string, registered string,
         metrics struct<auc: double, gini: double, precision: double, recall: double, f1: double>,

@@ -78,6 +78,9 @@ class Table:
             raise LookupError(f"{self.path} has no version {version}")
         return Commit(**self._commits.read(str(version))) if version >= 0 else Commit()
 
+    def history(self) -> list[Commit]:
+        return [self.commit(version) for version in range(self.version + 1)]
+
     def holds(self, batch: Batch) -> bool:
         return self.commit().batches.get(batch.writer, -1) >= batch.number
 

@@ -40,8 +40,9 @@ def maintain_mart(workspace: Workspace, events: Events, every: str | None = None
     )
     profile = {name: tables.CUSTOMER_PROFILE[name] for name in tables.PROFILE_IN_MART}
     counts = {"applications": "count(is_application)", "signal_rows": "count(is_signal)"}
-    totals = activity.groupBy("customer_id").agg(*columns(profile | tables.REPAYMENT_TOTALS | tables.SIGNAL_TOTALS | counts))
-    return stream_into(workspace.mart(), tables.mart_from_totals(totals.where("applications > 0")), "update", every=every)
+    running = columns(profile | tables.REPAYMENT_TOTALS | tables.SIGNAL_TOTALS | counts)
+    applicants = activity.groupBy("customer_id").agg(*running).where("applications > 0")
+    return stream_into(workspace.mart(), tables.mart_from_totals(applicants), "update", every=every)
 
 
 def raise_alerts(workspace: Workspace, signals: DataFrame, every: str | None = None) -> Table:
@@ -99,7 +100,9 @@ def maintain_online_store(workspace: Workspace, signals: DataFrame, every: str |
     return stream_into(workspace.table("live/online_store", key="customer_id"), features, "update", every=every)
 
 
-def answer_score_requests(workspace: Workspace, requests: DataFrame, scores: DataFrame, every: str | None = None) -> Table:
+def answer_score_requests(
+    workspace: Workspace, requests: DataFrame, scores: DataFrame, every: str | None = None
+) -> Table:
     """Append an answer to each request from the stored `scores`, which hold each customer once."""
     known = scores.select("customer_id", "model_id", "probability", "predicted")
 

@@ -55,9 +55,11 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         if delivery is not None:
             delivery.write.parquet(input_path(inbox, "topic_lines"), mode="append")
         for topic, stats in ingest(workspace, line_source(spark, inbox)).items():
-            report.append((run_no, topic, stats.row_count - before.get(topic, 0), stats.row_count, stats.rejected_lines))
+            added = stats.row_count - before.get(topic, 0)
+            report.append((run_no, topic, added, stats.row_count, stats.rejected_lines))
             before[topic] = stats.row_count
-    return small_frame(spark, report, "run_no int, topic string, rows_added bigint, rows_total bigint, rejected_total bigint")
+    schema = "run_no int, topic string, rows_added bigint, rows_total bigint, rejected_total bigint"
+    return small_frame(spark, report, schema)
 
 
 def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

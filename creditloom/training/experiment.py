@@ -88,7 +88,8 @@ class TrainingRun:
         return model
 
     def fit_trees(self, prepared: Prepared) -> Forest:
-        boosted = boosting.fit_boosted_trees(prepared.train, prepared.test, prepared.feature_names, self.settings[TREE_MODEL])
+        settings = self.settings[TREE_MODEL]
+        boosted = boosting.fit_boosted_trees(prepared.train, prepared.test, prepared.feature_names, settings)
         self.artifact(TREE_MODEL).replace(node_table(self.workspace.spark, TREE_MODEL, boosted.nodes))
         return Forest(boosted.nodes, prepared.feature_names)
 
@@ -116,7 +117,7 @@ class TrainingRun:
             finished=literal(datetime.now(UTC).isoformat()),
             data_version=str(self.workspace.table("prepared/train").version),
             features=literal(prepared.feature_names),
-            params=lookup("model_id", {name: json.dumps(settings._asdict()) for name, settings in self.settings.items()}),
+            params=lookup("model_id", {name: json.dumps(chosen._asdict()) for name, chosen in self.settings.items()}),
         )
         measured = metrics.evaluate(predictions, largest_group=prepared.test.count()).select("*", *record)
         return measured.select("run_id", "finished", "data_version", *COMPARISON, "features", "params")

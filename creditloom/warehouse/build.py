@@ -47,7 +47,8 @@ def refresh_mart(mart: Table, history: Events, arrivals: Events) -> None:
 def latest_changes(mart: Table) -> DataFrame:
     """The mart with what its latest upsert did to each row: 'inserted', 'refreshed' or 'untouched'."""
     version = mart.version
-    now, before = mart.read_versioned(), mart.read(version - 1).selectExpr("customer_id AS known_id", "true AS was_known")
+    now = mart.read_versioned()
+    before = mart.read(version - 1).selectExpr("customer_id AS known_id", "true AS was_known")
     change = f"CASE WHEN table_version < {version} THEN 'untouched' WHEN was_known THEN 'refreshed' ELSE 'inserted' END"
     compared = now.join(before, now.customer_id.eqNullSafe(before.known_id), "left")
     return compared.selectExpr(*now.drop("table_version").columns, f"{change} AS change")

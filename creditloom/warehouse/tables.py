@@ -94,7 +94,8 @@ def dim_customers(applications: DataFrame) -> DataFrame:
 def fact_repayments(repayments: DataFrame) -> DataFrame:
     """Every repayment with its date, lateness bucket and shortfall."""
     payment = ("emi_amount", "amount_paid", "days_past_due", "is_partial", "payment_mode")
-    return repayments.select("customer_id", "loan_id", *columns(repayment_date="date(ts)"), *payment, *columns(LATENESS))
+    dated = columns(repayment_date="date(ts)")
+    return repayments.select("customer_id", "loan_id", *dated, *payment, *columns(LATENESS))
 
 
 def mart_portfolio(events: Events) -> DataFrame:

@@ -38,6 +38,12 @@ def small_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def dirty_data(data_root, small_data) -> str:
+    """The small tables, in their copy with extra nulls and repeats where the data has one."""
+    return str(data_root / "odd") if (data_root / "odd").exists() else small_data
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, tmp_path / "workspace")

@@ -1,19 +1,23 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditloom.definitions import sql_definition
+from creditloom.lake.lines import JSON_KEYS
 from creditloom.session import small_frame
 from creditloom.sources.inputs import Events
-from creditloom.sources.schemas import SCHEMAS
+from creditloom.sources.schemas import SCHEMAS, TOPICS
 
 _event_numbers = count()
 
@@ -70,6 +74,17 @@ def signal(**changes) -> dict:
     return _event("behavioral_signal", usual | changes)
 
 
+def json_line(event: dict) -> str:
+    return json.dumps({JSON_KEYS.get(name, name): value for name, value in event.items()}, default=datetime.isoformat)
+
+
+def topic_lines(topic: str, texts: Iterable[str], first_id: int = 1, delivered: date = date(2025, 3, 1)) -> list[dict]:
+    return [
+        {"line_id": line_id, "topic": topic, "delivery_date": delivered, "line_text": text}
+        for line_id, text in enumerate(texts, first_id)
+    ]
+
+
 def input_frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """Rows of an input table; a column that a row leaves out is null."""
     schema = StructType.fromDDL(SCHEMAS[name])
@@ -101,6 +116,24 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def pairwise_auc(scores, labels) -> float | None:
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    signs = np.sign(scores[labels == 1][:, None] - scores[labels == 0])
+    return (signs.mean() + 1) / 2 if signs.size else None
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's input tables."""
     connection = duckdb.connect()
@@ -116,8 +149,21 @@ def sql_records(connection: duckdb.DuckDBPyConnection, sql: str) -> list[dict]:
     return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
+def defined_records(connection: duckdb.DuckDBPyConnection, name: str) -> list[dict]:
+    return sql_records(connection, sql_definition(name))
+
+
+def with_ingested_lines(connection: duckdb.DuckDBPyConnection, alone: bool = False) -> duckdb.DuckDBPyConnection:
+    """Add the accepted topic lines to the event tables, or put them there `alone`."""
+    for topic in TOPICS:
+        ingested = sql_definition(f"ingest_{topic.name}")
+        connection.execute(f"DELETE FROM {topic.name} WHERE {alone}")
+        connection.execute(f"INSERT INTO {topic.name} SELECT * EXCLUDE (line_id, year, month) FROM ({ingested})")
+    return connection
+
+
 def assert_matches_definition(rows: DataFrame, connection: duckdb.DuckDBPyConnection, name: str) -> None:
-    assert_same_rows(records(rows), sql_records(connection, sql_definition(name)))
+    assert_same_rows(records(rows), defined_records(connection, name))
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:

@@ -70,6 +70,18 @@ def threshold_sweep(predictions: DataFrame) -> DataFrame:
     return running_totals(counts, "model_id", F.desc("score"), ["positives", "negatives"]).select("model_id", *curves)
 
 
+def calibration(predictions: DataFrame) -> DataFrame:
+    """Per tenth of the probability scale, the predicted beside the observed bad rate, and the mean squared error."""
+    band = columns(band_from_pct="10 * int(least(floor(10 * score), 9))")
+    rates = columns(
+        rows_used="count(*)",
+        predicted_rate="avg(score)",
+        observed_rate="avg(label)",
+        brier_score="avg((score - label) * (score - label))",
+    )
+    return usable(predictions).groupBy("model_id", *band).agg(*rates)
+
+
 def classification_report(predictions: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support of the 'Good' and 'Bad' classes, their two averages, and accuracy."""
     flagged = f"score > {literal(THRESHOLD)}"

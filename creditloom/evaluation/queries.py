@@ -31,3 +31,8 @@ def model_metrics_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's metrics within each acquisition channel, to find where it ranks borrowers poorly."""
     predictions = read_input(spark, data_dir, "model_scores")
     return metrics.metrics_by_segment(predictions, dim_customers(spark, data_dir), "acquisition_channel")
+
+
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's probabilities can be read as bad rates, which training on balanced classes puts in doubt."""
+    return metrics.calibration(read_input(spark, data_dir, "model_scores"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features import statistics
 from creditloom.features.groups import ACQUISITION, BEHAVIORAL, RISK, master_table, registered_features
+from creditloom.features.history import features_as_requested
 from creditloom.features.store import ALL_GROUPS, MASTER, FeatureStore, answer_requests, for_customers
 from creditloom.session import materialize
 from creditloom.sources.inputs import read_input
@@ -47,6 +48,12 @@ def online_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_requests(read_input(spark, data_dir, "feature_requests"), _registered(spark, data_dir))
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The behavioural features that were known on the day of each request, free of anything learnt since."""
+    requests, signals = (read_input(spark, data_dir, name) for name in ("feature_requests", "behavioral_signals"))
+    return features_as_requested(requests, signals)
+
+
 def feature_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every registered feature."""
     return statistics.describe_groups(_registered(spark, data_dir))

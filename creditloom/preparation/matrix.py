@@ -86,6 +86,11 @@ def as_vectors(matrix: DataFrame) -> DataFrame:
     return matrix.selectExpr("*", f"{FEATURE_VECTOR} AS features").drop(*MODEL_FEATURES, "is_complete")
 
 
+def unpacked(vector: str) -> list[str]:
+    """The expressions that turn an array of model features back into named columns."""
+    return [f"{vector}[{place}] AS {name}" for place, name in enumerate(MODEL_FEATURES)]
+
+
 def complete_rows(matrix: DataFrame) -> DataFrame:
     """The rows that a model can be fitted to, `as_vectors`."""
     return as_vectors(matrix.where("is_complete"))

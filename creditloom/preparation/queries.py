@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.features.groups import master_table
 from creditloom.features.store import MASTER
 from creditloom.preparation import classes, matrix, oversampling, splits
-from creditloom.preparation.matrix import LABEL, MODEL_FEATURES
+from creditloom.preparation.matrix import LABEL
 from creditloom.preparation.prepared import prepare
 from creditloom.preparation.scaling import fit_scales, with_scaled
 from creditloom.preparation.splits import TEST, TRAIN
@@ -71,8 +71,8 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everybody's model features, standardised with statistics of the earlier borrowers only."""
     rows = _by_time(spark, data_dir)
-    named = (f"scaled[{place}] AS {name}" for place, name in enumerate(MODEL_FEATURES))
-    return with_scaled(rows, fit_scales(rows.where(TRAIN))).selectExpr("customer_id", "split", *named, LABEL)
+    scaled = with_scaled(rows, fit_scales(rows.where(TRAIN)))
+    return scaled.selectExpr("customer_id", "split", *matrix.unpacked("scaled"), LABEL)
 
 
 def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:

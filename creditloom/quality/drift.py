@@ -1,12 +1,19 @@
-"""The income drift check, month by month."""
+"""Whether newer customers still look like older ones."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from creditloom.functions import columns, month_label
+from creditloom.functions import above, columns, month_label, rounded
+from creditloom.operators.frames import feature_values
 from creditloom.operators.quantiles import summarize
 from creditloom.quality.checks import is_plausible_income
 from creditloom.session import materialize
 
+DECILES = [tenth / 10 for tenth in range(1, 10)]
+# The customary readings of a population stability index.
+STABILITY = "CASE WHEN psi < 0.1D THEN 'stable' WHEN psi < 0.25D THEN 'watch' WHEN psi >= 0.25D THEN 'shifted' END"
+
 
 def income_by_month(applications: DataFrame) -> DataFrame:
     """Each month's exact median income, whether it is plausible, and its ratio to the calendar month before."""
@@ -23,3 +30,30 @@ def income_by_month(applications: DataFrame) -> DataFrame:
         ratio_to_previous=f"try_divide(median, max(median) OVER ({month_before}))",
     )
     return months.selectExpr("*", "quantiles[0] / 1000 AS median").select(*report)
+
+
+def population_stability(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature, how differently the rows marked `is_later` fall into the deciles of the other rows.
+
+    Half a row is added to every band, so that an empty one does not make the index infinite. `rows` is
+    read more than once.
+    """
+    values = feature_values(rows, features, keep=["is_later"]).dropna()
+    values = values.select("feature", "is_later", *columns(value=rounded("value", 6)))
+    deciles = summarize(values.where("NOT is_later"), "feature", DECILES).select("feature", "quantiles")
+    band = " + ".join(f"int({above(f'value - quantiles[{place}]', 0)})" for place in range(len(DECILES)))
+    shares = {
+        f"{side}_share": f"({side} + 0.5D) / sum({side} + 0.5D) OVER (PARTITION BY feature)"
+        for side in ("earlier", "later")
+    }
+    index = "IF(sum(later) > 0, sum((later_share - earlier_share) * ln(later_share / earlier_share)), NULL)"
+    # The deciles are one row per feature, whatever the size of the data.
+    return (
+        values.join(deciles.hint("broadcast"), "feature")
+        .groupBy("feature", *columns(band=band))
+        .agg(*columns(earlier="count_if(NOT is_later)", later="count_if(is_later)"))
+        .select("*", *columns(shares))
+        .groupBy("feature")
+        .agg(*columns(earlier_rows="sum(earlier)", later_rows="sum(later)", psi=index))
+        .select("*", *columns(verdict=STABILITY))
+    )

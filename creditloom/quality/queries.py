@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.groups import master_table
 from creditloom.features.queries import behavioral_features, new_store, risk_features
+from creditloom.preparation.matrix import MODEL_FEATURES, unpacked
+from creditloom.preparation.splits import TEST, split_mart_by_time
 from creditloom.quality import checks, drift, gate
 from creditloom.session import materialize
 from creditloom.sources.inputs import read_input
@@ -38,3 +40,9 @@ def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def income_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants' median income month by month, to catch a shift that the overall median hides."""
     return drift.income_by_month(read_input(spark, data_dir, "loan_applications"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model features have shifted between the earlier borrowers and the latest fifth."""
+    sides = split_mart_by_time(mart_portfolio(spark, data_dir))
+    return drift.population_stability(sides.selectExpr(f"{TEST} AS is_later", *unpacked("features")), MODEL_FEATURES)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.reports import early_warning, findings, policy, segments
+from creditloom.reports import arrears, early_warning, findings, policy, segments
 from creditloom.sources.inputs import read_input
 from creditloom.sources.workspace import Workspace
 from creditloom.warehouse.queries import dim_customers, mart_portfolio
@@ -34,6 +34,11 @@ def cohort_vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.vintage_curves(dim_customers(spark, data_dir), read_input(spark, data_dir, "repayments"))
 
 
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a loan in one lateness bucket is cured, stays or worsens a month later."""
+    return arrears.roll_rates(read_input(spark, data_dir, "repayments"))
+
+
 def policy_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio beside one without grades D and E and without loans of under twelve months."""
     return policy.what_if(mart_portfolio(spark, data_dir))

@@ -67,12 +67,16 @@ REPAYMENT_TOTALS = {
     "partial_payment_rate": "try_divide(count_if(is_partial), count(dpd_bucket))",
 }
 
+# Mart columns that are the mean, or the greatest, of a signal column.
+SIGNAL_MEANS = {
+    "avg_balance": "avg_monthly_balance",
+    "avg_balance_volatility": "balance_volatility",
+    "avg_cash_flow_ratio": "cash_flow_ratio",
+}
+SIGNAL_PEAKS = {"max_spending_shocks": "num_spending_shocks", "missed_bills": "missed_bill_payments"}
 SIGNAL_TOTALS = {
-    "avg_balance": "avg(avg_monthly_balance)",
-    "avg_balance_volatility": "avg(balance_volatility)",
-    "avg_cash_flow_ratio": "avg(cash_flow_ratio)",
-    "max_spending_shocks": "max(num_spending_shocks)",
-    "missed_bills": "max(missed_bill_payments)",
+    **{name: f"avg({source})" for name, source in SIGNAL_MEANS.items()},
+    **{name: f"max({source})" for name, source in SIGNAL_PEAKS.items()},
 }
 
 # Without signals a customer is taken to be calm, with as much coming in as going out.

@@ -31,8 +31,10 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 def test_running_totals_equal_a_window_also_for_a_dominant_and_a_null_group(spark):
-    rows = spark.range(6000).selectExpr("IF(id % 5 = 0, NULL, IF(id % 50 = 1, 'rare', 'hot')) AS kind", "id", "id % 7 n")
-    expected = rows.selectExpr("*", "sum(n) OVER (PARTITION BY kind ORDER BY id DESC)", "sum(n) OVER (PARTITION BY kind)")
+    kind = "IF(id % 5 = 0, NULL, IF(id % 50 = 1, 'rare', 'hot')) AS kind"
+    rows = spark.range(6000).selectExpr(kind, "id", "id % 7 AS n")
+    windows = ("sum(n) OVER (PARTITION BY kind ORDER BY id DESC)", "sum(n) OVER (PARTITION BY kind)")
+    expected = rows.selectExpr("*", *windows)
     assert set(running_totals(rows, "kind", F.desc("id"), ["n"]).collect()) == set(expected.collect())
 
 

@@ -38,7 +38,8 @@ def test_aggregating_before_the_join_equals_aggregating_after_it(spark, dirty_da
 def test_lateness_buckets_at_their_edges(spark):
     expected = {-1: "dpd_1_30", 0: "on_time", 30: "dpd_1_30", 31: "dpd_31_60", 60: "dpd_31_60", 61: "dpd_60_plus"}
     expected[None] = "dpd_60_plus"
-    fact = tables.fact_repayments(input_frame(spark, "repayments", (repayment(days_past_due=days) for days in expected)))
+    paid = input_frame(spark, "repayments", (repayment(days_past_due=days) for days in expected))
+    fact = tables.fact_repayments(paid)
     assert dict(fact.select("days_past_due", "dpd_bucket").collect()) == expected
 
 
@@ -65,7 +66,9 @@ def test_the_deduplicated_mart_counts_every_event_once(spark, dirty_data):
         connection.execute(f"CREATE OR REPLACE TABLE {topic.name} AS SELECT DISTINCT * FROM {topic.name}")
     deflated = f"""
         SELECT m.* REPLACE (
-            total_emis // k AS total_emis, delinquent_emis // k AS delinquent_emis, total_shortfall / k AS total_shortfall)
+            total_emis // k AS total_emis,
+            delinquent_emis // k AS delinquent_emis,
+            total_shortfall / k AS total_shortfall)
         FROM ({sql_definition("mart_portfolio")}) m,
         LATERAL (SELECT greatest(count(*), 1) AS k FROM behavioral_signals WHERE customer_id = m.customer_id)"""
     assert_same_rows(records(queries.mart_portfolio_deduplicated(spark, dirty_data)), sql_records(connection, deflated))

@@ -14,7 +14,7 @@ from creditloom.features.store import ALL_GROUPS, FeatureStore
 from creditloom.lake.profile import table_stats
 from creditloom.plans import layers
 from creditloom.plans.full_run import load_history, run_all
-from creditloom.registry.cards import listing
+from creditloom.registry.cards import listing, read_card_index
 from creditloom.registry.store import Registry
 from creditloom.reports import findings, policy
 from creditloom.session import build_session
@@ -81,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     command("describe", _describe)
     command("runs", _runs)
     command("models", _models)
-    command("adopt", _adopt).add_argument("data_dir")
+    command("adopt", _adopt).add_argument("source", help="a data folder, or a .json list of model cards")
     command("promote", _promote).add_argument("model_id")
     command("score", _score)
     stream = command("stream", _stream)
@@ -166,9 +166,12 @@ def _models(workspace: Workspace, _options) -> None:
 
 
 def _adopt(workspace: Workspace, options) -> None:
-    """Start the registry from the model cards and trees of a data folder."""
-    stored = (read_input(workspace.spark, options.data_dir, name) for name in ("model_cards", "model_nodes"))
-    Registry(workspace).start_from(*stored)
+    """Start the registry from the cards and trees of a data folder, or from a JSON list of cards."""
+    if options.source.endswith(".json"):
+        existing = [read_card_index(workspace.spark, options.source)]
+    else:
+        existing = [read_input(workspace.spark, options.source, name) for name in ("model_cards", "model_nodes")]
+    Registry(workspace).start_from(*existing)
     _models(workspace, options)
 
 

@@ -19,7 +19,7 @@ GOOD_GINI = 0.4
 
 IS_USABLE = "probability IS NOT NULL AND outcome IN (0, 1)"
 METRICS = ("auc", "gini", "precision", "recall", "f1")
-VERDICT = f"CASE WHEN gini > {literal(GOOD_GINI)} THEN 'Good' WHEN gini IS NOT NULL THEN 'Needs improvement' END"
+VERDICT = f"IF(gini > {literal(GOOD_GINI)}, 'Good', 'Needs improvement')"
 
 
 def usable(predictions: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def evaluate(
     """Rows used, positives, the confusion counts, and the METRICS at four decimals."""
     counts = columns(rows_used="positives + negatives", fn="positives - tp", tn="negatives - fp")
     figures = {"auc": "auc", "gini": "2 * auc - 1"} | _class_measures("tp", "fp", "fn")
-    metrics = columns({name: rounded(value, 4) for name, value in figures.items()})
+    # These are ratios of exact counts, so only the last digits of a double can be off.
+    metrics = columns({name: rounded(value, 4, tolerance=1e-14) for name, value in figures.items()})
     measured = exact_auc(usable(predictions), group, THRESHOLD, largest_group).select("*", *counts)
     return measured.select(*group, "rows_used", "positives", "tp", "fp", "fn", "tn", *metrics)
 

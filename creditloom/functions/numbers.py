@@ -9,9 +9,9 @@ from creditloom.functions.text import literal
 TOLERANCE = 1e-8
 
 
-def rounded(value: str, decimals: int) -> str:
+def rounded(value: str, decimals: int, tolerance: float = TOLERANCE) -> str:
     """Round with halves away from zero."""
-    return f"round(({value}) + signum({value}) * {literal(TOLERANCE)}, {decimals})"
+    return f"round(({value}) + signum({value}) * {literal(tolerance)}, {decimals})"
 
 
 def percent(part: str, whole: str) -> str:

@@ -14,6 +14,7 @@ SKETCH_POINTS = 1000
 SKETCH_ACCURACY = 10_000
 
 COUNTS = ("positives", "negatives", "tp", "fp")
+TIED_WINS = "0.5D * positives * negatives AS wins"
 AUC = "try_divide(wins, double(positives) * negatives) AS auc"
 
 
@@ -32,15 +33,13 @@ def exact_auc(
     null if a class is absent. Wins are counted within ranges of the scores and then between the ranges,
     so no task holds a whole group, unless the caller knows the `largest_group` and that is small.
     """
+    is_small = largest_group is not None and largest_group <= SMALL_GROUP
     flagged = f"score > {literal(threshold)}"
-    parts = count_by_score(scores, group).selectExpr(
-        "*",
-        f"IF({flagged}, positives, 0) AS tp",
-        f"IF({flagged}, negatives, 0) AS fp",
-        "0.5D * positives * negatives AS wins",
+    parts = count_by_score(scores.repartition(*group) if is_small else scores, group).selectExpr(
+        "*", f"IF({flagged}, positives, 0) AS tp", f"IF({flagged}, negatives, 0) AS fp", TIED_WINS
     )
     order = "score"
-    if largest_group is None or largest_group > SMALL_GROUP:
+    if not is_small:
         ranges = parts.repartitionByRange(*group, "score").withColumn("range_no", F.spark_partition_id())
         parts, order = _combine(ranges, [*group, "range_no"], "score", COUNTS), "range_no"
     return _combine(parts, group, order, COUNTS).selectExpr(*group, *COUNTS, AUC)
@@ -67,7 +66,7 @@ def approximate_auc(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     weights = columns(positives="sum(size * label)", negatives="sum(size * (1 - label))")
     parts = points.groupBy(*group, "score").agg(*weights)
     counts = ("positives", "negatives")
-    whole = _combine(parts.selectExpr("*", "0.5D * positives * negatives AS wins"), group, "score", counts)
+    whole = _combine(parts.selectExpr("*", TIED_WINS), group, "score", counts)
     return whole.selectExpr(*group, *(f"{name} DIV {SKETCH_POINTS} AS {name}" for name in counts), AUC)
 
 

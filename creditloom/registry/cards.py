@@ -59,7 +59,7 @@ def leaderboard(cards: DataFrame, predictions: DataFrame) -> DataFrame:
         rows_used="coalesce(rows_used, 0)",
         auc="auc",
         gini="gini",
-        verdict=VERDICT,
+        verdict=f"IF(gini IS NULL, NULL, {VERDICT})",
         passes_gate=f"(auc >= {literal(PROMOTION_AUC)}) IS TRUE",
     )
     return (

@@ -5,13 +5,14 @@ import pytest
 
 from creditloom.session import build_session, shared_folder
 from creditloom.sources.workspace import Workspace
+from tests.support import session_settings
 
 LOCAL = {
     "spark.master": "local[*]",
     "spark.driver.memory": "6g",
+    # The tests' jobs are too short to repay the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
-    # Small test data would otherwise be merged into one partition and hide mistakes between partitions.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -44,6 +45,13 @@ def dirty_data(data_root, small_data) -> str:
     return str(data_root / "odd") if (data_root / "odd").exists() else small_data
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Small test data would otherwise be merged into one partition, hiding any mistake between partitions."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        yield
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, tmp_path / "workspace")

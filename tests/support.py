@@ -168,11 +168,11 @@ def assert_matches_definition(rows: DataFrame, connection: duckdb.DuckDBPyConnec
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same rows in any order, with doubles equal to nine digits."""
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=True):
-        assert got.keys() == wanted.keys()
+        assert got.keys() == wanted.keys(), got.keys() ^ wanted.keys()
         differences = {name: (got[name], wanted[name]) for name in got if not _is_close(got[name], wanted[name])}
-        assert not differences, f"in {str(got)[:300]}"
+        assert not differences, f"{differences} in {str(got)[:300]}"
 
 
 def _sort_key(row: dict) -> tuple[str, str]:

@@ -7,7 +7,7 @@ from creditloom.features.store import MASTER, FeatureStore, for_customers
 from creditloom.session import materialize
 from creditloom.sources.workspace import Workspace
 from creditloom.warehouse.tables import mart_portfolio
-from tests.support import application, by_key, connect, defined_records, events_of, input_frame, signal
+from tests.support import application, by_key, connect, defined_records, events_of, input_frame, plan_of, signal
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,12 @@ def test_one_customer_is_served_only_the_groups_asked_for(store):
     assert [len(group.features) for group in store.catalog().collect()] == [11, 8, 6]
 
 
+def test_groups_can_be_kept_in_memory_for_a_while(store):
+    with store.in_memory():
+        assert plan_of(store.offline()).count("InMemoryTableScan") == 3
+    assert "InMemoryTableScan" not in plan_of(store.offline())
+
+
 def test_an_empty_list_means_everybody(spark, store):
     assert store.offline(customer_ids=[]).count() == 3
     assert for_customers(store.offline(), input_frame(spark, "feature_requests", [{"request_id": 1}])).count() == 3

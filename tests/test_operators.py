@@ -12,6 +12,8 @@ from creditloom.operators.quantiles import summarize
 from creditloom.operators.sampling import draw_sample
 from tests.support import by_key, pairwise_auc, session_settings
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 
 def grouped_frame(spark, groups: dict[str, dict[str, np.ndarray]]):
     tables = []

@@ -40,6 +40,7 @@ def test_gaps_are_filled_by_kind_and_the_census_agrees(spark):
     assert census == {name: sum(row[name] is None for row in filled.values()) for name in MODEL_FEATURES}
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_the_stratified_split_is_exact_random_and_independent_of_layout(spark):
     rows = spark.range(3011).selectExpr("format_string('c%05d', id) AS customer_id", "int(id < 703) AS is_delinquent")
     sides = splits.stratified_split(rows).collect()
@@ -99,7 +100,8 @@ def test_prepared_rows_are_balanced_and_scaled_by_the_training_side(spark, dirty
     assert rows.keys() - real.keys() == {f"synthetic_{number + 1}" for number in range(len(rows) - len(real))}
 
     sizes = Counter((row["split"], row["is_delinquent"]) for row in rows.values())
-    planned = {row["stage"]: (row["positives"], row["negatives"]) for row in defined_records(connection, "class_balance")}
+    balance = defined_records(connection, "class_balance")
+    planned = {row["stage"]: (row["positives"], row["negatives"]) for row in balance}
     assert (sizes["train", 1], sizes["train", 0]) == planned["balanced_train"]
     assert (sizes["test", 1], sizes["test", 0]) == planned["test"]
 

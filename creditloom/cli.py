@@ -14,6 +14,7 @@ from creditloom.features.store import ALL_GROUPS, FeatureStore
 from creditloom.lake.profile import table_stats
 from creditloom.plans import layers
 from creditloom.plans.full_run import load_history, run_all
+from creditloom.quality.gate import is_gate_closed
 from creditloom.registry.cards import listing, read_card_index
 from creditloom.registry.store import Registry
 from creditloom.reports import findings, policy
@@ -27,6 +28,8 @@ from creditloom.streaming.queries import line_source
 from creditloom.training.experiment import TrainingRun, run_index
 from creditloom.warehouse.tables import HIGH_RISK_GRADES
 
+log = logging.getLogger(__name__)
+
 SHOWN_ROWS = 100
 SHOWN_CHARACTERS = 60
 
@@ -68,7 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load).add_argument("data_dir")
     with_lines(command("warehouse", _warehouse))
     command("features", _features)
-    command("train", _train).add_argument("--run-id")
+    train = command("train", _train)
+    train.add_argument("--run-id")
+    train.add_argument("--force", action="store_true", help="train although a quality check has failed")
     with_lines(command("all", _all)).add_argument("--run-id", required=True, help="repeat an id to resume its run")
     command("lake", _lake)
     command("findings", _findings)
@@ -114,10 +119,14 @@ def _features(workspace: Workspace, _options) -> int:
     return int(not verdict.gate_open)
 
 
-def _train(workspace: Workspace, options) -> None:
-    """Layer 3: prepare, train, register the trees and promote them if they pass the gate."""
+def _train(workspace: Workspace, options) -> int:
+    """Layer 3: prepare, train, register the trees and promote them if their AUC is high enough."""
+    if not options.force and is_gate_closed(workspace):
+        log.error("the features failed their validation; repair them, or train with --force")
+        return 1
     layers.run_model_layer(workspace, options.run_id)
     _models(workspace, options)
+    return 0
 
 
 def _all(workspace: Workspace, options) -> int:

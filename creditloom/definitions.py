@@ -1,9 +1,11 @@
 """Plain DuckDB SQL statements of what the queries return, against which the tests compare them.
 
 They lie in each package's `sql` folder, one file per result, and favour the obvious over the fast. A
-first line `-- uses: a, b` names the other definitions that a file reads as tables.
+first line `-- uses: a, b` names the other definitions that a file reads as tables. `{name}` stands
+for a whole definition in place, where it sees any input table that the file has redefined.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
@@ -28,6 +30,7 @@ def sql_definition(name: str) -> str:
         if text.startswith(USES):
             for used in text.splitlines()[0].removeprefix(USES).split(","):
                 include(used.strip())
+        text = re.sub(r"\{([a-z_]+)\}", lambda found: f"({sql_definition(found[1])})", text)
         parts.setdefault(needed, f"{needed} AS MATERIALIZED (\n{text})")
 
     include(name)

@@ -23,6 +23,7 @@ VERDICT = f"IF(gini > {literal(GOOD_GINI)}, 'Good', 'Needs improvement')"
 
 
 def usable(predictions: DataFrame) -> DataFrame:
+    """The rows that count, under the names `score` and `label`."""
     return predictions.where(IS_USABLE).withColumnsRenamed({"probability": "score", "outcome": "label"})
 
 
@@ -39,6 +40,7 @@ def evaluate(
 
 
 def model_metrics(predictions: DataFrame, group: Sequence[str] = ("model_id",)) -> DataFrame:
+    """`evaluate` without the confusion counts."""
     return evaluate(predictions, group).select(*group, "rows_used", "positives", *METRICS)
 
 

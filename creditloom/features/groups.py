@@ -54,6 +54,7 @@ class FeatureGroup:
         return [name for name in (*self.carried, *self.derived) if name not in self.unregistered]
 
     def build(self, mart: DataFrame) -> DataFrame:
+        """The group's table: one row per mart row, with the label."""
         return mart.selectExpr("customer_id", *self.expressions, "is_delinquent AS label")
 
 

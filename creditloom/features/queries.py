@@ -70,6 +70,7 @@ def feature_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_store(spark: SparkSession, data_dir: str) -> FeatureStore:
+    """A store in a new workspace, built from the folder's events."""
     return FeatureStore(Workspace.scratch(spark)).rebuild(materialize(mart_portfolio(spark, data_dir)))
 
 

@@ -37,10 +37,12 @@ def judge_lines(lines: DataFrame, topic: Topic) -> DataFrame:
 
 
 def accepted(judged: DataFrame, topic: Topic, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The events among judged lines."""
     return judged.where("reason IS NULL").select("line_id", *topic.columns, *keep)
 
 
 def rejected(judged: DataFrame) -> DataFrame:
+    """The judged lines that belong in the quarantine."""
     return judged.where("reason IS NOT NULL").select("line_id", "topic", "reason", "line_text")
 
 

@@ -21,6 +21,7 @@ def with_month_folders(events: DataFrame) -> DataFrame:
 def append_events(
     workspace: Workspace, topic: Topic, events: DataFrame, batch: Batch | None = None, note: str = ""
 ) -> None:
+    """Add typed events to the topic's lake table as one new version."""
     line_id = "line_id" if "line_id" in events.columns else "bigint(NULL) AS line_id"
     workspace.lake(topic).append(with_month_folders(events.selectExpr(line_id, *topic.columns)), batch, note)
 

@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 
 class GateClosed(Exception):
+    """A quality check failed, so no later stage may run."""
+
     def __init__(self, checks_passed: int):
         super().__init__(f"only {checks_passed} checks passed")
         self.checks_passed = checks_passed

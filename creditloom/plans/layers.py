@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame
 from creditloom.evaluation.metrics import METRICS
 from creditloom.features.store import MASTER, FeatureStore
 from creditloom.functions import columns, literal, rounded
-from creditloom.preparation.matrix import as_vectors, model_matrix
+from creditloom.preparation.matrix import model_matrix
 from creditloom.preparation.prepared import prepare
 from creditloom.quality.gate import Verdict, validate
 from creditloom.registry.cards import PROMOTION_AUC, SCORER
 from creditloom.registry.store import Registry
 from creditloom.reports.findings import portfolio_summary
+from creditloom.scoring.forest import score_customers
 from creditloom.sources.schemas import APPLICATIONS, REPAYMENTS, SIGNALS
 from creditloom.sources.table import Batch
 from creditloom.sources.workspace import Workspace
@@ -80,7 +81,5 @@ def register_run(run: TrainingRun, gate: float = PROMOTION_AUC) -> str | None:
 
 def score_portfolio(workspace: Workspace) -> DataFrame:
     """Score every customer of the stored master table with the registry's champion, and store the scores."""
-    model_id, champion = Registry(workspace).champion()
-    scored = champion.score(as_vectors(model_matrix(workspace.features(MASTER).read())))
-    scores = scored.selectExpr("customer_id", f"{literal(model_id)} AS model_id", "margin", "probability", "predicted")
+    scores = score_customers(model_matrix(workspace.features(MASTER).read()), *Registry(workspace).champion())
     return workspace.table("scores/champion").replace(scores).read()

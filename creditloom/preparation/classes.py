@@ -13,6 +13,8 @@ TEST_SHARE = 0.2
 
 
 class ClassCounts(NamedTuple):
+    """How many rows are delinquent and how many are not."""
+
     positives: int
     negatives: int
 

@@ -86,6 +86,7 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workspace_with_master(spark: SparkSession, data_dir: str) -> Workspace:
+    """A new workspace that holds the master table of the folder's events."""
     workspace = Workspace.scratch(spark)
     workspace.features(MASTER).replace(master_table(mart_portfolio(spark, data_dir)))
     return workspace

@@ -35,7 +35,7 @@ def in_range(name: str, column: str, low: float, high: float = float("inf"), all
     return RowCheck(name, column, f"{rule} OR {column} IS NULL" if allow_null else rule)
 
 
-# The checks' names and limits, as the validation report has always shown them.
+# The names that the checks have in the validation report, and their limits.
 RISK_CHECKS = (
     not_null("no_null_customer_id", "customer_id"),
     is_number("no_null_credit_score", "credit_score_proxy"),
@@ -81,10 +81,12 @@ def is_plausible_income(median_income_k: str) -> str:
 
 
 def check_risk(risk: DataFrame) -> DataFrame:
+    """Nine row checks, and that both labels occur."""
     return _run(risk, RISK_CHECKS, BOTH_LABELS_OCCUR)
 
 
 def check_behavioral(behavioral: DataFrame) -> DataFrame:
+    """Eight row checks."""
     return _run(behavioral, BEHAVIORAL_CHECKS, {})
 
 

@@ -10,6 +10,8 @@ from creditloom.features.groups import BEHAVIORAL, RISK
 from creditloom.features.store import MASTER, FeatureStore
 from creditloom.quality.checks import check_behavioral, check_master, check_risk
 from creditloom.session import in_parallel, small_frame
+from creditloom.sources.table import Table
+from creditloom.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +42,16 @@ def validate(store: FeatureStore) -> Verdict:
     passed = [name for name, _, is_passed in results if is_passed]
     failed = [name for name, _, is_passed in results if not is_passed]
     report = small_frame(spark, [(*result, len(passed), not failed) for result in results], REPORT)
-    stored = store.workspace.table("quality/validation_report").replace(report.coalesce(1))
+    stored = _reports(store.workspace).replace(report.coalesce(1))
     if failed:
         log.warning("%d of %d checks failed: %s", len(failed), len(results), ", ".join(failed))
     return Verdict(passed, failed, stored.read())
+
+
+def is_gate_closed(workspace: Workspace) -> bool:
+    """Whether the latest validation, if there was one, had a failed check."""
+    return not _reports(workspace).read().where("NOT passed").isEmpty()
+
+
+def _reports(workspace: Workspace) -> Table:
+    return workspace.table("quality/validation_report", empty_schema=REPORT)

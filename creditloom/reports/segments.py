@@ -10,6 +10,7 @@ TENURE_BAND = """CASE WHEN loan_tenure_months < 12 THEN 'under_12'
 
 
 def product_tenure_profitability(mart: DataFrame) -> DataFrame:
+    """Size, delinquency and return of each product and tenure band."""
     figures = columns(
         customers="count(*)",
         delinquency_pct="100 * avg(is_delinquent)",

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions import one_of
+from creditloom.functions import literal, one_of
 from creditloom.operators.arrays import to_matrix
-from creditloom.preparation.matrix import MODEL_FEATURES
+from creditloom.preparation.matrix import MODEL_FEATURES, as_vectors
 from creditloom.scoring.decisions import with_decision
 from creditloom.session import collect_bounded, small_frame
 from creditloom.sources.schemas import SCHEMAS
@@ -41,6 +41,10 @@ class Node(NamedTuple):
     gain: float
     cover: float
 
+    @classmethod
+    def leaf(cls, node_id: int, tree_no: int, node_depth: int, value: float, cover: float) -> "Node":
+        return cls(node_id, tree_no, node_depth, True, "", 0.0, node_id, node_id, node_id, value, 0.0, cover)
+
 
 class Forest:
     """Nodes laid out as arrays, for vectors of the given `features`. Any other feature counts as null."""
@@ -75,6 +79,7 @@ class Forest:
             yield self.value.take(node)
 
     def margins(self, matrix: np.ndarray) -> np.ndarray:
+        """Each row's log-odds: the sum over the trees."""
         return sum(self.tree_outputs(matrix), np.zeros(len(matrix)))
 
     def margin(self) -> Column:
@@ -91,6 +96,12 @@ class Forest:
         return with_decision(rows.withColumn("margin", self.margin()))
 
 
+def score_customers(matrix: DataFrame, model_id: str, forest: Forest) -> DataFrame:
+    """One score per row of a model matrix, complete or not, marked with the model that gave it."""
+    scored = forest.score(as_vectors(matrix))
+    return scored.selectExpr("customer_id", f"{literal(model_id)} AS model_id", "margin", "probability", "predicted")
+
+
 def load_forests(stored_nodes: DataFrame, model_ids: Sequence[str]) -> dict[str, Forest]:
     """The named models of a node table; one without stored trees is left out."""
     wanted = stored_nodes.where(one_of("model_id", model_ids)).select("model_id", *Node._fields)
@@ -108,5 +119,6 @@ def load_forest(stored_nodes: DataFrame, model_id: str) -> Forest:
 
 
 def node_table(spark: SparkSession, model_id: str, nodes: Sequence[Node]) -> DataFrame:
+    """A model in the form in which it is stored."""
     rows = ((node.node_id, model_id, *node[1:]) for node in nodes)
     return small_frame(spark, rows, SCHEMAS["model_nodes"]).coalesce(1)

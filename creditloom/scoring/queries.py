@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.functions import literal
 from creditloom.preparation.matrix import as_vectors, complete_rows, matrix_from_mart
 from creditloom.preparation.queries import model_matrix
 from creditloom.registry.cards import BASELINE, SCORER, challenger_ids, champion_id
 from creditloom.reports.policy import MONEY_COLUMNS, score_cutoffs
 from creditloom.scoring import importance, shapley
 from creditloom.scoring.comparison import swap_sets
-from creditloom.scoring.forest import Forest, load_forest, load_forests
+from creditloom.scoring.forest import Forest, load_forest, load_forests, score_customers
 from creditloom.scoring.linear import LinearModel
 from creditloom.sources.inputs import read_input
 from creditloom.warehouse.queries import mart_portfolio
@@ -17,9 +16,7 @@ from creditloom.warehouse.queries import mart_portfolio
 
 def champion_batch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's score under the registry's champion."""
-    model_id, champion = _champion(spark, data_dir)
-    scored = champion.score(as_vectors(model_matrix(spark, data_dir)))
-    return scored.selectExpr("customer_id", f"{literal(model_id)} AS model_id", "margin", "probability", "predicted")
+    return score_customers(model_matrix(spark, data_dir), *_champion(spark, data_dir))
 
 
 def champion_challenger_swap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,7 @@ class Table:
         return [self.commit(version) for version in range(self.version + 1)]
 
     def holds(self, batch: Batch) -> bool:
+        """Whether the batch has been written already."""
         return self.commit().batches.get(batch.writer, -1) >= batch.number
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -111,6 +112,7 @@ class Table:
         return self._write("replace", rows, batch, note)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, note: str = "") -> "Table":
+        """Add `rows`, which must have the table's columns."""
         return self._write("append", rows, batch, note)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, note: str = "") -> "Table":

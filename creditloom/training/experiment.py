@@ -48,12 +48,15 @@ class TrainingRun:
         self.settings = {BASELINE_MODEL: baseline_settings, TREE_MODEL: tree_settings}
 
     def artifact(self, name: str) -> Table:
+        """A model, or 'feature_importance', 'classification_report' or 'explanations'."""
         return self.workspace.table(f"runs/{self.run_id}/{name}")
 
     def baseline(self) -> LinearModel:
+        """The stored baseline, reloaded with its scaling."""
         return LinearModel.load(self.artifact(BASELINE_MODEL).read(), BASELINE_MODEL)
 
     def trees(self) -> Forest:
+        """The stored trees, reloaded."""
         return load_forest(self.artifact(TREE_MODEL).read(), TREE_MODEL)
 
     def results(self) -> DataFrame:
@@ -83,11 +86,13 @@ class TrainingRun:
         return self
 
     def fit_baseline(self, prepared: Prepared) -> LinearModel:
+        """Fit to the scaled training rows and store the model."""
         model = logistic.fit_logistic(prepared.train, prepared.scales, self.settings[BASELINE_MODEL])
         self.artifact(BASELINE_MODEL).replace(model.table(self.workspace.spark, BASELINE_MODEL))
         return model
 
     def fit_trees(self, prepared: Prepared) -> Forest:
+        """Fit to the unscaled training rows, stopping early on the test rows, and store the model."""
         settings = self.settings[TREE_MODEL]
         boosted = boosting.fit_boosted_trees(prepared.train, prepared.test, prepared.feature_names, settings)
         self.artifact(TREE_MODEL).replace(node_table(self.workspace.spark, TREE_MODEL, boosted.nodes))

@@ -19,6 +19,7 @@ def test_a_working_day(run, workspace, tiny_data):
     root = workspace.root
     assert "total_customers" in run("warehouse", root, "--data-dir", tiny_data)
     run("features", root, status=1)
+    run("train", root, status=1)
     assert "Prime — Expand" in run("findings", root)
     assert "net_credit_loss_rate" in run("policy", root, "--bar", "E", "--min-tenure", 6)
 

@@ -1,34 +1,14 @@
 import pytest
 
-from creditloom.definitions import sql_definition
 from creditloom.features.store import FeatureStore
-from creditloom.plans import full_run, layers, queries
+from creditloom.plans import full_run, layers
 from creditloom.registry.store import Registry
 from creditloom.sources.inputs import read_events, read_input
-from creditloom.sources.schemas import TOPICS
 from creditloom.streaming.queries import line_source
 from creditloom.training.experiment import TREE_MODEL, TrainingRun
 from creditloom.training.sapling import BoostingSettings
 from creditloom.warehouse.queries import mart_portfolio
-from tests.support import assert_matches_definition, by_key, connect, defined_records, pairwise_auc, with_ingested_lines
-
-
-def test_topic_lines_become_a_portfolio_summary(spark, dirty_data):
-    connection = with_ingested_lines(connect(dirty_data), alone=True)
-    summary = queries.events_to_warehouse(spark, dirty_data)
-    assert_matches_definition(summary.select(summary.columns[4:]), connection, "build_warehouse")
-    sources = [*(f"ingest_{topic.name}" for topic in TOPICS), "ingest_quarantine"]
-    assert list(summary.first()[:4]) == [len(defined_records(connection, name)) for name in sources]
-
-
-def test_conforming_events_pass_the_gate_and_are_published(spark, small_data):
-    connection = connect(small_data)
-    connection.execute(f"CREATE TABLE faulty AS {sql_definition('event_conformance')}")
-    for topic in TOPICS:
-        connection.execute(f"DELETE FROM {topic.name} WHERE event_id IN (SELECT event_id FROM faulty)")
-    labels = [row["is_delinquent"] for row in defined_records(connection, "master_features")]
-    rate = round(100 * sum(labels) / len(labels), 1)
-    assert queries.refresh_feature_store(spark, small_data).first() == (len(labels), 25, 0, True, len(labels), 25, rate)
+from tests.support import by_key, pairwise_auc
 
 
 def test_a_closed_gate_publishes_nothing(spark, workspace, dirty_data):

@@ -24,7 +24,7 @@ def registry(spark, workspace) -> Registry:
 
 @pytest.fixture
 def stump(spark):
-    return node_table(spark, "unregistered", [Node(1, 0, 0, True, "", 0.0, 1, 1, 1, 0.75, 0.0, 10.0)])
+    return node_table(spark, "unregistered", [Node.leaf(1, 0, 0, 0.75, 10.0)])
 
 
 def statuses(registry: Registry, version: int | None = None) -> list[str]:

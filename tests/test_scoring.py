@@ -15,21 +15,16 @@ from tests.support import by_key, connect, defined_records, pairwise_auc, record
 NAMES = ["a", "b", "unused"]
 ROWS = "customer_id string, is_delinquent int, features array<double>"
 
-
-def leaf(node_id: int, tree_no: int, depth: int, value: float, cover: float) -> Node:
-    return Node(node_id, tree_no, depth, True, "", 0.0, node_id, node_id, node_id, value, 0.0, cover)
-
-
 # A tree that tests one feature twice on a path, and a tree that is a single leaf.
 NODES = [
     Node(1, 0, 0, False, "a", 5.0, 2, 3, 2, 0.0, 1.0, 100.0),
     Node(2, 0, 1, False, "b", 1.0, 4, 5, 5, 0.0, 1.0, 70.0),
-    leaf(3, 0, 1, 2.0, 30.0),
-    leaf(4, 0, 2, -1.0, 20.0),
+    Node.leaf(3, 0, 1, 2.0, 30.0),
+    Node.leaf(4, 0, 2, -1.0, 20.0),
     Node(5, 0, 2, False, "a", 2.0, 6, 7, 7, 0.0, 1.0, 50.0),
-    leaf(6, 0, 3, -3.0, 10.0),
-    leaf(7, 0, 3, 0.5, 40.0),
-    leaf(8, 1, 0, 0.25, 100.0),
+    Node.leaf(6, 0, 3, -3.0, 10.0),
+    Node.leaf(7, 0, 3, 0.5, 40.0),
+    Node.leaf(8, 1, 0, 0.25, 100.0),
 ]
 
 

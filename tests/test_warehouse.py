@@ -1,37 +1,23 @@
 import pytest
 
-from creditloom.definitions import sql_definition
 from creditloom.operators import joins
-from creditloom.sources.schemas import TOPICS
 from creditloom.warehouse import build, queries, tables
 from tests.support import (
     application,
-    assert_matches_definition,
     assert_same_rows,
     by_key,
     connect,
+    defined_records,
     events_of,
     input_frame,
     records,
     repayment,
     signal,
-    sql_records,
-    with_ingested_lines,
 )
 
-# The mart's figures by joining every repayment to every signal of its customer before aggregating.
-JOINED_THEN_GROUPED = """
-    SELECT c.customer_id, count(r.loan_id) AS total_emis, ifnull(avg(days_past_due), 0) AS avg_dpd,
-        ifnull(fsum(emi_amount - amount_paid), 0) AS total_shortfall,
-        ifnull(favg(cash_flow_ratio), 1) AS avg_cash_flow_ratio
-    FROM (SELECT DISTINCT customer_id FROM loan_applications) c
-    LEFT JOIN repayments r ON r.customer_id = c.customer_id
-    LEFT JOIN behavioral_signals s ON s.customer_id = c.customer_id
-    GROUP BY c.customer_id"""
-
 
 def test_aggregating_before_the_join_equals_aggregating_after_it(spark, dirty_data):
-    expected = sql_records(connect(dirty_data), JOINED_THEN_GROUPED)
+    expected = defined_records(connect(dirty_data), "mart_by_joined_events")
     assert_same_rows(records(queries.mart_portfolio(spark, dirty_data).select(*expected[0])), expected)
 
 
@@ -60,33 +46,6 @@ def test_a_mart_row_by_hand(spark):
     assert (mart["quiet"]["cohort_quarter"], mart["quiet"]["avg_cash_flow_ratio"]) == ("-Q", 1)
 
 
-def test_the_deduplicated_mart_counts_every_event_once(spark, dirty_data):
-    connection = connect(dirty_data)
-    for topic in TOPICS:
-        connection.execute(f"CREATE OR REPLACE TABLE {topic.name} AS SELECT DISTINCT * FROM {topic.name}")
-    deflated = f"""
-        SELECT m.* REPLACE (
-            total_emis // k AS total_emis,
-            delinquent_emis // k AS delinquent_emis,
-            total_shortfall / k AS total_shortfall)
-        FROM ({sql_definition("mart_portfolio")}) m,
-        LATERAL (SELECT greatest(count(*), 1) AS k FROM behavioral_signals WHERE customer_id = m.customer_id)"""
-    assert_same_rows(records(queries.mart_portfolio_deduplicated(spark, dirty_data)), sql_records(connection, deflated))
-
-
-def test_a_refresh_equals_a_rebuild_and_labels_its_changes(spark, dirty_data):
-    refreshed = queries.mart_incremental_refresh(spark, dirty_data)
-    assert_matches_definition(refreshed.drop("change"), with_ingested_lines(connect(dirty_data)), "mart_portfolio")
-
-    def customers(connection, *names):
-        return {row[0] for name in names for row in connection.sql(f"SELECT customer_id FROM {name}").fetchall()}
-
-    known = customers(connect(dirty_data), "loan_applications")
-    named = customers(with_ingested_lines(connect(dirty_data), alone=True), *(topic.name for topic in TOPICS))
-    for customer, change in refreshed.select("customer_id", "change").collect():
-        assert change == ("inserted" if customer not in known else "refreshed" if customer in named else "untouched")
-
-
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["many customers", "few customers"])
 def test_a_refresh_writes_only_the_named_customers_and_can_be_repeated(spark, workspace, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)

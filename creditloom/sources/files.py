@@ -6,13 +6,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return _file_system(spark, path).isDirectory(_hadoop_path(spark, path))
+
+
 class DocumentFolder:
     """A folder of write-once JSON documents."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._folder = self._hadoop_path(folder)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._folder = folder
+        self._files = _file_system(spark, folder)
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
@@ -36,4 +40,12 @@ class DocumentFolder:
             raise FileExistsError(f"{self._path(name).toString()} was written by another job")
 
     def _path(self, name: str):
-        return self._hadoop_path(self._folder, f"{name}.json")
+        return _hadoop_path(self._spark, f"{self._folder}/{name}.json")
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.sources.schemas import SCHEMAS, TOPICS, Topic
+from creditloom.sources.schemas import INPUT_TYPES, SCHEMAS, TOPICS, Topic
 
 
 class Events(NamedTuple):
@@ -31,8 +31,8 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema, so no job is spent on inferring one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+    """An input table with exactly its declared columns, whatever partition folders it lies in."""
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name)).selectExpr(*INPUT_TYPES[name])
 
 
 def read_events(spark: SparkSession, data_dir: str) -> Events:

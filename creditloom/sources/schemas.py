@@ -84,16 +84,56 @@ SIGNALS = Topic(
 
 TOPICS = (APPLICATIONS, REPAYMENTS, SIGNALS)
 
-SCHEMAS = {topic.name: ddl(topic.types) for topic in TOPICS} | {
-    "topic_lines": "line_id bigint, topic string, delivery_date date, line_text string",
-    "feature_requests": """request_id bigint, requested_at timestamp_ntz, customer_id string,
-        feature_groups array<string>""",
-    "model_scores": "model_id string, customer_id string, scored_at timestamp_ntz, probability double, outcome int",
-    "model_cards": """model_id string, model_name string, model_version int, status string, registered string,
-        metrics struct<auc: double, gini: double, precision: double, recall: double, f1: double>,
-        features array<string>, n_features int, params string, notes string, model_path string""",
-    "model_nodes": """node_id bigint, model_id string, tree_no int, node_depth int, is_leaf boolean,
-        feature string, threshold double, yes_id bigint, no_id bigint, missing_id bigint,
-        leaf_value double, gain double, cover double""",
-    "model_weights": "model_id string, feature string, weight double, center double, spread double",
+# The columns of every input table.
+INPUT_TYPES = {topic.name: topic.types for topic in TOPICS} | {
+    "topic_lines": {"line_id": "bigint", "topic": "string", "delivery_date": "date", "line_text": "string"},
+    "feature_requests": {
+        "request_id": "bigint",
+        "requested_at": "timestamp_ntz",
+        "customer_id": "string",
+        "feature_groups": "array<string>",
+    },
+    "model_scores": {
+        "model_id": "string",
+        "customer_id": "string",
+        "scored_at": "timestamp_ntz",
+        "probability": "double",
+        "outcome": "int",
+    },
+    "model_cards": {
+        "model_id": "string",
+        "model_name": "string",
+        "model_version": "int",
+        "status": "string",
+        "registered": "string",
+        "metrics": "struct<auc: double, gini: double, precision: double, recall: double, f1: double>",
+        "features": "array<string>",
+        "n_features": "int",
+        "params": "string",
+        "notes": "string",
+        "model_path": "string",
+    },
+    "model_nodes": {
+        "node_id": "bigint",
+        "model_id": "string",
+        "tree_no": "int",
+        "node_depth": "int",
+        "is_leaf": "boolean",
+        "feature": "string",
+        "threshold": "double",
+        "yes_id": "bigint",
+        "no_id": "bigint",
+        "missing_id": "bigint",
+        "leaf_value": "double",
+        "gain": "double",
+        "cover": "double",
+    },
+    "model_weights": {
+        "model_id": "string",
+        "feature": "string",
+        "weight": "double",
+        "center": "double",
+        "spread": "double",
+    },
 }
+SCHEMAS = {name: ddl(types) for name, types in INPUT_TYPES.items()}

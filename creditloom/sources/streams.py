@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions import literal
 from creditloom.session import new_folder
+from creditloom.sources.files import is_folder
 from creditloom.sources.inputs import input_path, read_input
-from creditloom.sources.schemas import SCHEMAS, Topic
+from creditloom.sources.schemas import INPUT_TYPES, SCHEMAS, Topic
 
 # However long the backlog, one micro-batch takes no more than this.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -32,8 +33,11 @@ def topic_files(spark: SparkSession, folder: str, topic: Topic) -> DataFrame:
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files, those added later included."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    # A file stream refuses the path of a single file, but takes a pattern that matches a file or a directory.
-    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(input_path(data_dir, f"{{{name}}}"))
+    path = input_path(data_dir, name)
+    if not is_folder(spark, path):
+        # A file stream refuses the path of a single file, or of nothing yet, but takes a pattern that matches it.
+        path = input_path(data_dir, f"{{{name}}}")
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(path).selectExpr(*INPUT_TYPES[name])
 
 
 def replay_input(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:

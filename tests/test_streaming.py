@@ -13,17 +13,20 @@ from creditloom.sources.streams import replay_input, stream_input, topic_files
 from creditloom.sources.table import Table
 from creditloom.streaming import jobs
 from creditloom.streaming.ingestion import ingest
+from creditloom.streaming.queries import line_source
 from creditloom.streaming.runner import STATE_ON_DISK
 from creditloom.warehouse.tables import mart_portfolio
 from tests.support import (
     application,
     assert_same_rows,
     deliver,
+    input_frame,
     json_line,
     records,
     repayment,
     session_settings,
     signal,
+    topic_lines,
 )
 
 
@@ -65,6 +68,12 @@ def test_topic_files_land_once_although_a_batch_is_cut_off(spark, workspace, tmp
     assert [ingest(workspace, source)["repayments"].row_count for _ in range(2)] == [3, 3]
 
 
+def test_lines_that_lie_in_topic_folders_keep_their_topic(spark, workspace, tmp_path):
+    lines = input_frame(spark, "topic_lines", topic_lines("repayments", [json_line(repayment())]))
+    lines.write.partitionBy("topic").parquet(str(tmp_path / "topic_lines.parquet"))
+    assert ingest(workspace, line_source(spark, tmp_path), [REPAYMENTS])["repayments"].row_count == 1
+
+
 def test_the_streamed_mart_equals_the_batch_mart_across_restarts(spark, workspace, tmp_path):
     def catch_up() -> Table:
         return jobs.maintain_mart(workspace, Events.per_topic(lambda topic: stream_input(spark, tmp_path, topic.name)))

@@ -18,8 +18,10 @@ from pyspark.sql.types import StructType
 from creditloom.session import small_frame
 from creditloom.sources.files import DocumentFolder
 
-# Upserts are folded into the table's base once this many of them wait.
+# Once this many upserts wait they are merged into one. The whole table is rewritten with them only when
+# they have grown to this share of it.
 MAX_PENDING_UPSERTS = 16
+MAX_PENDING_SHARE = 0.25
 
 
 class Batch(NamedTuple):
@@ -99,13 +101,9 @@ class Table:
         base = self._scan(commit, commit.loads)
         if not commit.upserts:
             return base
-        changed = self._scan(commit, commit.upserts)
-        changed_keys = changed.selectExpr(f"{self.key} AS _changed")
+        changed_keys = self._scan(commit, commit.upserts).selectExpr(f"{self.key} AS _changed")
         untouched = base.join(changed_keys, F.expr(f"{self.key} <=> _changed"), "left_anti")
-        if len(commit.upserts) > 1:
-            age = f"row_number() OVER (PARTITION BY {self.key} ORDER BY table_version DESC) AS _age"
-            changed = changed.selectExpr("*", age).where("_age = 1").drop("_age")
-        return untouched.unionByName(changed)
+        return untouched.unionByName(self._upserted(commit))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, note: str = "") -> "Table":
         """Make `rows` the whole table."""
@@ -123,7 +121,12 @@ class Table:
         if self.key is None:
             raise ValueError(f"{self.path} has no key to upsert by")
         self._write("upsert", rows, batch, note)
-        return self.compact() if len(self.commit().upserts) >= MAX_PENDING_UPSERTS else self
+        commit = self.commit()
+        if len(commit.upserts) < MAX_PENDING_UPSERTS:
+            return self
+        if self._scan(commit, commit.upserts).count() > MAX_PENDING_SHARE * self._scan(commit, commit.loads).count():
+            return self.compact()
+        return self._write("merge", self._upserted(commit).drop("table_version"), None, "merged upserts")
 
     def compact(self) -> "Table":
         """Rewrite the current rows as one load, after many small appends or upserts."""
@@ -136,6 +139,12 @@ class Table:
         rows = rows.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows.selectExpr(*schema.names, "int(substring_index(load, '-', 1)) AS table_version")
 
+    def _upserted(self, commit: Commit) -> DataFrame:
+        """The latest row of each upserted key."""
+        rows = self._scan(commit, commit.upserts)
+        age = f"row_number() OVER (PARTITION BY {self.key} ORDER BY table_version DESC) AS _age"
+        return rows.selectExpr("*", age).where("_age = 1").drop("_age") if len(commit.upserts) > 1 else rows
+
     def _write(self, mode: str, rows: DataFrame, batch: Batch | None, note: str) -> "Table":
         if batch and self.holds(batch):
             return self
@@ -146,8 +155,11 @@ class Table:
             loads, upserts, schema = [folder], [], rows.schema.jsonValue()
         else:
             self._require_columns(rows, StructType.fromJson(last.schema))
-            loads = last.loads + [folder] if mode == "append" else last.loads
-            upserts = last.upserts + [folder] if mode == "upsert" else last.upserts
+            loads, upserts = {
+                "append": ([*last.loads, folder], last.upserts),
+                "upsert": (last.loads, [*last.upserts, folder]),
+                "merge": (last.loads, [folder]),
+            }[mode]
             schema = last.schema
         if self.partition_by:
             # Gathers a small partition into one file and still spreads a huge one over many tasks.

@@ -30,10 +30,11 @@ def rebuild_warehouse(workspace: Workspace, events: Events) -> dict[str, int]:
     return counts
 
 
-def refresh_mart(mart: Table, history: Events, arrivals: Events) -> None:
+def refresh_mart(mart: Table, history: Events, arrivals: Events) -> int:
     """Upsert the mart rows of the customers named in `arrivals`. `history` includes those arrivals.
 
     Rows are recomputed from the history and not adjusted, so repeating a refresh changes nothing.
+    Returns the version of the mart that the refresh wrote.
     """
     touched = materialize(union_all(rows.select("customer_id") for rows in arrivals).distinct())
     if fits_broadcast(touched):
@@ -41,13 +42,14 @@ def refresh_mart(mart: Table, history: Events, arrivals: Events) -> None:
     else:
         # Filtering the raw events would shuffle them by customer, a pooled account's to a single task.
         fresh = keep_keys(mart_portfolio(history), touched)
+    version = mart.version + 1
     mart.upsert(fresh)
+    return version
 
 
-def latest_changes(mart: Table) -> DataFrame:
-    """The mart with what its latest upsert did to each row: 'inserted', 'refreshed' or 'untouched'."""
-    version = mart.version
-    now = mart.read_versioned()
+def changes_in(mart: Table, version: int) -> DataFrame:
+    """A version of the mart with what its refresh did to each row: 'inserted', 'refreshed' or 'untouched'."""
+    now = mart.read_versioned(version)
     before = mart.read(version - 1).selectExpr("customer_id AS known_id", "true AS was_known")
     change = f"CASE WHEN table_version < {version} THEN 'untouched' WHEN was_known THEN 'refreshed' ELSE 'inserted' END"
     compared = now.join(before, now.customer_id.eqNullSafe(before.known_id), "left")

@@ -56,5 +56,5 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = [lambda: mart.replace(tables.mart_portfolio(known)), *(partial(delivered, topic) for topic in TOPICS)]
     arrivals = Events(*in_parallel(spark, steps)[1:])
     history = Events(*(old.unionByName(new) for old, new in zip(known, arrivals, strict=True)))
-    build.refresh_mart(mart, history, arrivals)
-    return build.latest_changes(mart)
+    version = build.refresh_mart(mart, history, arrivals)
+    return build.changes_in(mart, version)

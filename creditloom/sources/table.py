@@ -42,6 +42,9 @@ class Commit:
     schema: dict | None = None
     note: str = ""
 
+    def holds(self, batch: Batch) -> bool:
+        return self.batches.get(batch.writer, -1) >= batch.number
+
 
 class Table:
     """A stored table. `key` allows upserts; `empty_schema` lets it be read before its first write."""
@@ -85,7 +88,7 @@ class Table:
 
     def holds(self, batch: Batch) -> bool:
         """Whether the batch has been written already."""
-        return self.commit().batches.get(batch.writer, -1) >= batch.number
+        return self.commit().holds(batch)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood at `version`, by default the latest."""
@@ -146,9 +149,9 @@ class Table:
         return rows.selectExpr("*", age).where("_age = 1").drop("_age") if len(commit.upserts) > 1 else rows
 
     def _write(self, mode: str, rows: DataFrame, batch: Batch | None, note: str) -> "Table":
-        if batch and self.holds(batch):
-            return self
         last = self.commit()
+        if batch and last.holds(batch):
+            return self
         version = last.version + 1
         folder = f"load={version}-{uuid.uuid4().hex}"
         if mode == "replace" or last.schema is None:

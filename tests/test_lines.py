@@ -78,6 +78,7 @@ def test_timestamps_become_utc_whatever_the_session_zone(spark):
 
 
 def test_salvage_keeps_what_is_readable_and_names_the_rest(spark):
+    # Both damaged lines are made up for the test.
     sloppy = changed(ts=None, loan_id=None, emi_amount="n/a", amount_paid="9.5", payment_mode="barter")
     (row,) = salvage_lines(lines_of(spark, [sloppy, "not json"]), REPAYMENTS).collect()
     assert (row.missing_fields, row.unreadable_fields) == (["loan_id", "ts"], ["emi_amount"])

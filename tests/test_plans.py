@@ -1,7 +1,7 @@
 import pytest
 
 from creditloom.features.store import FeatureStore
-from creditloom.plans import full_run, layers
+from creditloom.plans import full_run, layers, queries
 from creditloom.registry.store import Registry
 from creditloom.sources.inputs import read_events, read_input
 from creditloom.streaming.queries import line_source
@@ -25,6 +25,19 @@ def test_a_closed_gate_stops_training(spark, workspace, tiny_data):
     assert Registry(workspace).cards().isEmpty()
 
 
+def test_training_adds_one_card_and_changes_only_its_names_champion(spark, tiny_data):
+    given = by_key(read_input(spark, tiny_data, "model_cards"), "model_id")
+    cards = by_key(queries.train_register_promote(spark, tiny_data), "model_id")
+    rivals = [model_id for model_id, card in given.items() if card["model_name"] == "delinquency_scorer"]
+    new = cards.pop(f"delinquency_scorer_v{len(rivals) + 1}")
+    is_promoted = new["auc"] >= 0.75
+    assert (new["is_new"], new["n_features"], new["status"]) == (True, 18, "champion" if is_promoted else "challenger")
+    assert cards.keys() == given.keys()
+    for model_id, card in given.items():
+        is_replaced = is_promoted and model_id in rivals and card["status"] == "champion"
+        assert cards[model_id]["status"] == ("archived" if is_replaced else card["status"])
+
+
 def test_a_stopped_run_resumes_and_registers_one_model(spark, workspace, small_data, monkeypatch):
     run = TrainingRun(workspace, "nightly", tree_settings=BoostingSettings(max_trees=12))
     registry, cards = Registry(workspace), read_input(spark, small_data, "model_cards")

@@ -96,6 +96,8 @@ def test_prepared_rows_are_balanced_and_scaled_by_the_training_side(spark, dirty
     rows = by_key(queries.prepare_training_data(spark, dirty_data), "row_key")
     real = {key: row for key, row in rows.items() if not row["is_synthetic"]}
     assert real.keys() == vectors.keys()
+    sides = queries.stratified_split(spark, dirty_data).select("customer_id", "split")
+    assert {key: row["split"] for key, row in real.items()} == dict(sides.collect())
     assert all(np.allclose(row["features"], vectors[key]) for key, row in real.items())
     assert rows.keys() - real.keys() == {f"synthetic_{number + 1}" for number in range(len(rows) - len(real))}
 

@@ -8,7 +8,7 @@ from creditloom.sources.workspace import Workspace
 from creditloom.warehouse.tables import mart_portfolio
 from tests.support import application, events_of
 
-# Damage to a clean table, and exactly the checks that must notice it.
+# Damage to a clean table, made up for the test, and exactly the checks that must notice it.
 DAMAGE = [
     (
         "risk_features",

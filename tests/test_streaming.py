@@ -55,6 +55,7 @@ def stopped(method: str, table_name: str, after_write: bool):
 def test_topic_files_land_once_although_a_batch_is_cut_off(spark, workspace, tmp_path, caplog):
     source = partial(topic_files, spark, str(tmp_path))
     line = json_line(repayment())
+    # The blank and the corrupt line are made up for the test.
     (tmp_path / "repayments.jsonl").write_text(f"{line}\n\nnot json\n{line}\n")
     with stopped("append", "quarantine", after_write=False):
         ingest(workspace, source)

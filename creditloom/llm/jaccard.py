@@ -50,7 +50,8 @@ class JaccardJoin:
         self._rows = materialize(docs.select("doc_id", *columns(text_id=TEXT_ID, bytes="octet_length(text)")))
         total = self._rows.selectExpr(f"sum(coalesce(bytes, 0) + {BYTES_PER_TEXT})").first()[0] or 0
         sets = shingle_sets(docs, width, percent, total // block_bytes + 1)
-        self._sets = stored(sets.selectExpr("*", "IF(centrality > 0, xxhash64(size, prefix), NULL) AS group"), "shingles")
+        group = "IF(centrality > 0, xxhash64(size, prefix), NULL) AS group"
+        self._sets = stored(sets.selectExpr("*", group), "shingles")
         self._members = self._sets.where("group IS NOT NULL").drop("text_id")
 
     def components(self) -> DataFrame:
@@ -63,7 +64,7 @@ class JaccardJoin:
     def deduplicated(self) -> DataFrame:
         """One row of `docs` per component, with all its columns: the one with the smallest id."""
         texts = self._texts_with_keepers()
-        wordless = self._rows.join(texts.where("size = 0"), "text_id", "left_semi").selectExpr("struct(doc_id, text_id)")
+        wordless = self._rows.join(texts.where("size = 0"), "text_id", "semi").select(F.struct("doc_id", "text_id"))
         keepers = texts.where("text_id = keeper.text_id").selectExpr("keeper AS key").union(wordless.distinct())
         keyed = self._docs.selectExpr("struct(*) AS row", f"struct(doc_id, {TEXT_ID} AS text_id) AS key")
         return keyed.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")
@@ -78,7 +79,7 @@ class JaccardJoin:
         Their number grows with the square of a crowd of near copies, which `components` avoids.
         """
         everyone = self._neighbourhoods().selectExpr("leader", "node", "size", "false AS inside")
-        links = stored(self._tile_links(stored(everyone, "neighbours"), every_link=True), "links")
+        links = stored(self._tile_links(stored(everyone, "neighbours"), every_link=True).distinct(), "links")
         texts = self._texts()
         for end in ("node", "other"):
             links = lookup_join(links, texts.selectExpr(f"node AS {end}", f"first_id AS {end}_id"), end)

@@ -105,7 +105,7 @@ def format_chats(
             opening=f"concat('{TURN}', {_escaped('role')}, '{CONTENT}')",
             parts=f"transform(IF(size(parts) > 0, parts, array(NULL)), part -> {visitor.visit('part')})",
         ),
-    ).selectExpr("*", f"aggregate(parts, length(opening) + {len(END)}L, (sum, part) -> sum + length(part.text)) AS chars")
+    ).selectExpr("*", f"length(concat_ws('', opening, parts.text, '{END}')) AS chars")
     in_record = "PARTITION BY conv_id, record"
     so_far = f"OVER ({in_record} ORDER BY turn_no, part_no ROWS UNBOUNDED PRECEDING)"
     parts = (

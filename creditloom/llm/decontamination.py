@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from creditloom.functions import literal
+from creditloom.functions import columns, literal
 from creditloom.llm.batches import run_bounds, split_words, text_function, word_windows
 from creditloom.llm.bm25 import Bm25Index
 
 MAX_ITEM_BYTES = 64 * 2**20
 BYTES_PER_ITEM = 32
-LEAK = "first_word bigint, last_word bigint, score double, overlap double, question_overlap double, answer_overlap double"
+LEAK = """first_word bigint, last_word bigint, score double,
+    overlap double, question_overlap double, answer_overlap double"""
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class LeakRules:
 def split_last_sentence(items: DataFrame) -> DataFrame:
     """Test items (item_id, text) as (item_id, question, answer); the last of several sentences is the answer."""
     answer = f"regexp_extract(text, {literal(r'(?s)^.*[.?!]\s+(\S.*)$')}, 1)"
-    return items.selectExpr("item_id", f"left(text, length(text) - length({answer})) AS question", f"{answer} AS answer")
+    return items.select("item_id", *columns(question=f"left(text, length(text) - length({answer}))", answer=answer))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -73,7 +74,7 @@ def fold(texts: pa.Array) -> pa.Array:
 
 def _leaks(items: DataFrame, rules: LeakRules) -> Column:
     """The array of the leaks in the column `text`."""
-    items = items.selectExpr("item_id", "coalesce(question, '') AS question", "coalesce(answer, '') AS answer").distinct()
+    items = items.select("item_id", "question", "answer").fillna("", ["question", "answer"]).distinct()
     size = items.selectExpr(f"sum(octet_length(question || answer) + {BYTES_PER_ITEM})").first()[0] or 0
     if size > MAX_ITEM_BYTES:
         raise ValueError(f"more than {MAX_ITEM_BYTES:,} bytes of test items")
@@ -85,7 +86,8 @@ def _leaks(items: DataFrame, rules: LeakRules) -> Column:
     shared = items.sparkSession.sparkContext.broadcast(
         (tuple(Bm25Index.build(terms, offsets)), table["item_id"].to_pylist(), terms, offsets, *word_counts)
     )
-    returns = ArrayType(StructType([StructField("item_id", items.schema["item_id"].dataType), *StructType.fromDDL(LEAK)]))
+    item_id = StructField("item_id", items.schema["item_id"].dataType)
+    returns = ArrayType(StructType([item_id, *StructType.fromDDL(LEAK)]))
     arrow_type = to_arrow_type(returns)
 
     def make_kernel():

@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 PASSAGE_CHARS = 256
 MAX_LANGUAGES = 250
 LETTER = r"\p{L}"
+REFERENCES = "lang string, size bigint, moves binary"
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class LanguageModel:
         spark = labelled.sparkSession
         usable = labelled.where(f"lang IS NOT NULL AND text RLIKE {literal(LETTER)}").select("lang", "text")
         sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
-        rates = [(lang, 2 * sample_passages / size) for lang, size in collect_bounded(sizes, MAX_LANGUAGES, "languages")]
+        rates = [(lang, 2 * sample_passages / n) for lang, n in collect_bounded(sizes, MAX_LANGUAGES, "languages")]
         drawn = usable.join(F.broadcast(small_frame(spark, rates, "lang string, rate double")), "lang")
         order = f"PARTITION BY lang ORDER BY {random_ticket('passage', 'reference')}, passage"
         passages = (
@@ -53,7 +54,7 @@ class LanguageModel:
             .selectExpr("*", f"row_number() OVER ({order}) AS place")
             .where(f"place <= {sample_passages}")
         )
-        built = sorted(passages.groupBy("lang").applyInArrow(_build, "lang string, size bigint, moves binary").collect())
+        built = sorted(passages.groupBy("lang").applyInArrow(_build, REFERENCES).collect())
         automata = [np.frombuffer(row.moves, np.int32).reshape(-1, 3) for row in built]
         return cls([row.lang for row in built], [row.size for row in built], automata)
 

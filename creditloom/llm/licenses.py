@@ -161,7 +161,8 @@ def _findings(phrases: Mapping[str, str], vocabulary: list[str]) -> str:
     places = ["CAST(array() AS array<struct<start: bigint, label: string>>)"]
     for phrase, label in phrases.items():
         stands = " AND ".join(f"get(words, i + {k}) = {literal(word)}" for k, word in enumerate(words_of(phrase)))
-        places.append(f"transform(filter(starts, i -> {stands}), i -> {record(start='bigint(i)', label=literal(label))})")
+        place = record(start="bigint(i)", label=literal(label))
+        places.append(f"transform(filter(starts, i -> {stands}), i -> {place})")
     first_words = sorted({words_of(text)[0] for text in (*phrases, *vocabulary)})
     token = "concat(words[i], ' ', get(words, i + 1))"
     return let(

@@ -60,7 +60,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         sequence_id="first_sequence + (number - first) DIV per_sequence",
         offset="first_offset + (number - first) % per_sequence * length",
     )
-    return unwrapped(placed.where("first <= number AND number < beyond").select("row", *places), ["sequence_id", "offset"])
+    in_own_run = placed.where("first <= number AND number < beyond")
+    return unwrapped(in_own_run.select("row", *places), ["sequence_id", "offset"])
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -60,10 +60,8 @@ def assign_shards(
 
     lowest = f"array({', '.join(f'min(own[{axis}])' for axis in axes)})"
     groups = rows.groupBy("group").agg(*columns(point=lowest, group_weight="sum(weight)"))
-    member = f"IF(group_weight > {literal(WHOLE_GROUP_SHARE * total / shards)}, order, NULL)"
-    keyed = materialize(
-        lookup_join(rows, groups, "group").selectExpr("row", "order", "weight", "point", f"struct(group, {member}) AS key")
-    )
+    key = f"struct(group, IF(group_weight > {literal(WHOLE_GROUP_SHARE * total / shards)}, order, NULL)) AS key"
+    keyed = materialize(lookup_join(rows, groups, "group").selectExpr("row", "order", "weight", "point", key))
     points = keyed.groupBy("key", "point").agg(F.sum("weight").alias("weight"))
     points = materialize(points.selectExpr("*", "0 AS shard", f"{shards} AS leaves"))
     for _ in range((shards - 1).bit_length()):

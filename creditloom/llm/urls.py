@@ -85,7 +85,9 @@ def host_reputation(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, s
 
     # A walk that reaches a host without edges restarts, which raises all scores of its kind by one factor.
     factors = dict(walked.groupBy("node.kind").agg(F.expr("coalesce(try_divide(sum(seed), sum(score)), 0)")).collect())
-    scores = {kind: f"round(sum(IF(node.kind = '{kind}', score * {literal(factors.get(kind, 0.0))}, 0)), 9)" for kind in ends}
+    scores = {
+        kind: f"round(sum(IF(node.kind = '{kind}', score, 0)) * {literal(factors.get(kind, 0.0))}, 9)" for kind in ends
+    }
     return walked.groupBy(F.col("node.host").alias("host")).agg(*columns(scores))
 
 
@@ -96,7 +98,8 @@ def _walk(arcs: DataFrame, seeds: DataFrame, damping: float, steps: int) -> Data
     """
     degrees = materialize(arcs.groupBy("node").agg(F.count("*").alias("degree")))
     parts = f"ceil(degree / {EDGES_PER_PART})"
-    split = materialize(lookup_join(arcs, degrees, "node").selectExpr("node", "next", f"pmod(xxhash64(next), {parts}) AS part"))
+    part = f"pmod(xxhash64(next), {parts}) AS part"
+    split = materialize(lookup_join(arcs, degrees, "node").selectExpr("node", "next", part))
 
     def summed(rows: DataFrame, more: DataFrame) -> DataFrame:
         totals = columns({name: f"coalesce(sum({name}), 0)" for name in ("degree", "seed", "score")})
@@ -117,7 +120,8 @@ def _best_rule(rules: Sequence[Rule]) -> str:
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict is allow or block")
     cases = ["WHEN false THEN CAST(NULL AS struct<rule: string, verdict: string>)"]
-    for verdict, host, path in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict == "allow", rule)):
+    longest_first = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict == "allow", rule))
+    for verdict, host, path in longest_first:
         fits = f"endswith('.' || host, {literal('.' + host)}) AND startswith(path, {literal(path)})"
         cases.append(f"WHEN {fits} THEN {record(rule=literal(host + path), verdict=literal(verdict))}")
     return f"CASE {' '.join(cases)} END"

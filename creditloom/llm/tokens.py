@@ -5,6 +5,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable
+from functools import partial
 from importlib.metadata import version
 from itertools import batched
 from pathlib import Path
@@ -36,8 +37,9 @@ WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Latin-1 letters, whose lower case is the same in every version of Unicode, and then any punctuation.
-PLAIN_WORD = "^([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)$"
+# Latin-1 letters, whose lower case is the same in every version of Unicode, and maybe a stop or a comma.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -77,7 +79,7 @@ class Tokenizer:
 
     def ids(self, text: str) -> Column:
         """The token ids of the column `text`, as bytes: little-endian, unsigned, 32 bits each."""
-        return self._column(text, lambda ids: to_binary(np.asarray(ids.values, "<u4"), np.asarray(ids.offsets)), "binary")
+        return self._column(text, _as_bytes, "binary")
 
     def kernel(self) -> Kernel:
         """A function from an Arrow array of texts to their lists of ids."""
@@ -89,11 +91,10 @@ class Tokenizer:
         model = tokenizers.Tokenizer.from_buffer(self._file)
         model.no_truncation()
         model.no_padding()
-
-        def encode(texts: list[str]) -> Iterable[list[int]]:
-            return [encoding.ids for encoding in model.encode_batch_fast(texts, add_special_tokens=False)]
-
-        return _WordEncoder(_in_calls(encode, 512)) if self._by_words else _in_calls(encode, 16)
+        if self._by_words:
+            return _WordEncoder(model)
+        encode = partial(model.encode_batch_fast, add_special_tokens=False)
+        return _in_calls(lambda texts: [encoding.ids for encoding in encode(texts)], 16)
 
     def _column(self, text: str, finish: Kernel, returns: str) -> Column:
         def make_kernel() -> Kernel:
@@ -106,8 +107,17 @@ class Tokenizer:
 class _WordEncoder:
     """Asks the library once for each distinct word and puts the texts together from its answers."""
 
-    def __init__(self, encode: Kernel):
-        self._encode = encode
+    def __init__(self, tokenizer: tokenizers.Tokenizer):
+        split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        spelling = str.maketrans({letter: split(letter)[0][0] for letter in SMALL_LETTERS})
+
+        def encode(word: str) -> list[int]:
+            if word.strip(SMALL_LETTERS):
+                return tokenizer.encode(word, add_special_tokens=False).ids
+            # The steps before the model cost twice as much as it does, and would only respell such a word.
+            return [token.id for token in merge(word if word.isascii() else word.translate(spelling))]
+
+        self._encode = _in_calls(lambda words: list(map(encode, words)), 512)
         self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -150,6 +160,10 @@ def _in_calls(encode: Callable[[list[str]], Iterable[list[int]]], texts_per_call
     return kernel
 
 
+def _as_bytes(ids: pa.ListArray) -> pa.Array:
+    return to_binary(np.asarray(ids.values, "<u4"), np.asarray(ids.offsets))
+
+
 def _word_by_word(texts: pa.Array, encode_words: Kernel) -> pa.Array:
     words, offsets = split_words(texts)
     ids = encode_words(words.dictionary).take(words.indices)
@@ -158,5 +172,5 @@ def _word_by_word(texts: pa.Array, encode_words: Kernel) -> pa.Array:
 
 def _simplified(words: pa.Array) -> pa.Array:
     """`Word,` as `word ,`, which has the same ids and leaves fewer distinct words."""
-    apart = pc.utf8_lower(pc.replace_substring_regex(words, PLAIN_WORD, r"\1 \2"))
+    apart = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words), ".", " ."), ",", " ,")
     return pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), apart, words)

@@ -54,8 +54,6 @@ ZERO_FILLED = (
 )
 MEDIAN_FILLED = ("avg_balance", "avg_balance_volatility", "avg_cash_flow_ratio", "cash_flow_score", "stress_score")
 
-FEATURE_VECTOR = f"array({', '.join(MODEL_FEATURES)})"
-
 
 def fill_gaps(rows: DataFrame, with_zero: Sequence[str], with_median: Sequence[str]) -> DataFrame:
     """Replace nulls by 0 or by the column's exact median, which is computed only where there is a gap."""
@@ -68,12 +66,15 @@ def fill_gaps(rows: DataFrame, with_zero: Sequence[str], with_median: Sequence[s
     )
 
 
-def model_matrix(master: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def model_matrix(master: DataFrame, keep: Sequence[str] = (), features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Each identified customer's filled model features and label. A row without a gap left `is_complete`."""
-    doubles = (f"double({name}) AS {name}" for name in MODEL_FEATURES)
+    if absent := [name for name in features if name not in master.columns]:
+        raise ValueError(f"the master table lacks the model features {absent}")
+    doubles = (f"double({name}) AS {name}" for name in features)
     rows = master.where("customer_id IS NOT NULL").selectExpr("customer_id", *doubles, LABEL, *keep)
-    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in MODEL_FEATURES)
-    return fill_gaps(rows, ZERO_FILLED, MEDIAN_FILLED).selectExpr("*", f"{is_complete} AS is_complete")
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in features)
+    with_median = [name for name in MEDIAN_FILLED if name in features]
+    return fill_gaps(rows, ZERO_FILLED, with_median).selectExpr("*", f"{is_complete} AS is_complete")
 
 
 def matrix_from_mart(mart: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -81,9 +82,9 @@ def matrix_from_mart(mart: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return model_matrix(master_table(mart, keep), keep)
 
 
-def as_vectors(matrix: DataFrame) -> DataFrame:
+def as_vectors(matrix: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """The matrix with its features gathered into the array `features`."""
-    return matrix.selectExpr("*", f"{FEATURE_VECTOR} AS features").drop(*MODEL_FEATURES, "is_complete")
+    return matrix.selectExpr("*", f"array({', '.join(features)}) AS features").drop(*features, "is_complete")
 
 
 def unpacked(vector: str) -> list[str]:
@@ -91,9 +92,9 @@ def unpacked(vector: str) -> list[str]:
     return [f"{vector}[{place}] AS {name}" for place, name in enumerate(MODEL_FEATURES)]
 
 
-def complete_rows(matrix: DataFrame) -> DataFrame:
+def complete_rows(matrix: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """The rows that a model can be fitted to, `as_vectors`."""
-    return as_vectors(matrix.where("is_complete"))
+    return as_vectors(matrix.where("is_complete"), features)
 
 
 def null_census(master: DataFrame) -> DataFrame:

@@ -22,11 +22,6 @@ def expose_raw_views(events: Events) -> Events:
     return events
 
 
-def row_counts(events: Events) -> dict[str, int]:
-    """The rows of each topic."""
-    return {topic.name: 0 for topic in TOPICS} | dict(_stacked(events).groupBy("topic").count().collect())
-
-
 def table_stats(workspace: Workspace, topics: Sequence[Topic] = TOPICS) -> DataFrame:
     """Each lake table's rows, columns and version, and the lines of its topic in the quarantine."""
     parts = []
@@ -68,29 +63,41 @@ def active_customers(events: Events) -> DataFrame:
 
 
 def version_history(workspace: Workspace) -> DataFrame:
-    """Each lake table's size, customers and newest event as of every version since its last compaction.
+    """Each lake table's size, customers and newest event as of every version. A compaction adds no rows.
 
-    A version holds the rows written up to it, and a customer counts from their first version on. One
-    scan therefore describes all snapshots.
+    From one compaction to the next, an era, each version lists the loads of the one before and one more, and
+    a customer counts from their first version on. So the last snapshot of each era describes all of them.
     """
-    tables = {topic: workspace.lake(topic) for topic in TOPICS}
-    versioned = Events.per_topic(lambda topic: tables[topic].read_versioned())
-    rows = _stacked(versioned, "table_version", "customer_id", "ts")
-    first_version = "min(table_version) OVER (PARTITION BY topic, customer_id)"
+    notes, snapshots = [], []
+    for topic in TOPICS:
+        table, era, last_of_era = workspace.lake(topic), 0, {0: None}
+        for commit in table.history():
+            era = commit.version if len(commit.loads) == 1 else era
+            last_of_era[era] = commit.version
+            notes.append((topic.name, era, commit.version, commit.note))
+        for era, last in last_of_era.items():
+            about = columns(topic=literal(topic.name), era=literal(era))
+            snapshots.append(table.read_versioned(last).select(*about, "table_version", "customer_id", "ts"))
+
+    first_version = "min(table_version) OVER (PARTITION BY topic, era, customer_id)"
     added = (
-        rows.groupBy("topic", "table_version", "customer_id")
-        .agg(*columns(added="count(*)", newest="max(ts)"))
+        union_all(snapshots)
+        .groupBy("topic", "era", "table_version", "customer_id")
+        .agg(*columns(written="count(*)", newest="max(ts)"))
         .selectExpr("*", f"customer_id IS NOT NULL AND table_version = {first_version} AS is_new")
         .groupBy("topic", "table_version")
-        .agg(*columns(rows_added="sum(added)", newcomers="count_if(is_new)", newest="max(newest)"))
-    )
-    notes = [(topic.name, commit.version, commit.note) for topic in TOPICS for commit in tables[topic].history()]
-    versions = small_frame(workspace.spark, notes, "topic string, table_version int, note string")
-    so_far = "OVER (PARTITION BY topic ORDER BY table_version)"
-    snapshot = columns(
-        row_count=f"sum(rows_added) {so_far}", customers=f"sum(newcomers) {so_far}", last_ts=f"max(newest) {so_far}"
+        .agg(*columns(written="sum(written)", newcomers="count_if(is_new)", newest="max(newest)"))
     )
-    return added.join(versions, ["topic", "table_version"]).select(*versions.columns, "rows_added", *snapshot)
+    versions = small_frame(workspace.spark, notes, "topic string, era int, table_version int, note string")
+    so_far = "OVER (PARTITION BY topic, era ORDER BY table_version)"
+    snapshot = {
+        "row_count": f"coalesce(sum(written) {so_far}, 0)",
+        "customers": f"coalesce(sum(newcomers) {so_far}, 0)",
+        "last_ts": f"max(newest) {so_far}",
+    }
+    growth = "row_count - lag(row_count, 1, 0) OVER (PARTITION BY topic ORDER BY table_version) AS rows_added"
+    described = versions.join(added, ["topic", "table_version"], "left").select("*", *columns(snapshot))
+    return described.selectExpr("topic", "table_version", "note", growth, *snapshot)
 
 
 def _stacked(events: Events, *expressions: str) -> DataFrame:

@@ -7,7 +7,7 @@ is overwritten or deleted, which keeps earlier versions readable. A table has on
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -83,8 +83,9 @@ class Table:
             raise LookupError(f"{self.path} has no version {version}")
         return Commit(**self._commits.read(str(version))) if version >= 0 else Commit()
 
-    def history(self) -> list[Commit]:
-        return [self.commit(version) for version in range(self.version + 1)]
+    def history(self) -> Iterator[Commit]:
+        """Every version, oldest first, read one at a time."""
+        return map(self.commit, range(self.version + 1))
 
     def holds(self, batch: Batch) -> bool:
         """Whether the batch has been written already."""

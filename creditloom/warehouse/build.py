@@ -2,13 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from creditloom.lake.profile import expose_raw_views, row_counts
+from creditloom.functions import columns
+from creditloom.lake.profile import expose_raw_views
+from creditloom.operators.bloom import BloomFilter
 from creditloom.operators.frames import union_all
-from creditloom.operators.joins import fits_broadcast, keep_keys
+from creditloom.operators.joins import keep_keys
 from creditloom.session import in_parallel, materialize
 from creditloom.sources.inputs import Events
+from creditloom.sources.schemas import TOPICS
 from creditloom.sources.table import Table
 from creditloom.sources.workspace import Workspace
 from creditloom.warehouse.tables import dim_customers, fact_repayments, mart_portfolio
@@ -19,13 +22,22 @@ log = logging.getLogger(__name__)
 def rebuild_warehouse(workspace: Workspace, events: Events) -> dict[str, int]:
     """Replace the dimension, the fact and the mart. Returns the rows read from each topic."""
     expose_raw_views(events)
+    applied, repaid = Observation(), Observation()
+
+    def dimension_and_mart() -> None:
+        customers = dim_customers(events.applications).observe(applied, *columns(rows="sum(total_applications)"))
+        stored = workspace.table("warehouse/dim_customers").replace(customers).read()
+        workspace.mart().replace(mart_portfolio(events, stored))
+
+    fact = fact_repayments(events.repayments).observe(repaid, *columns(rows="count(*)"))
     steps = [
-        lambda: workspace.mart().replace(mart_portfolio(events)),
-        lambda: workspace.table("warehouse/dim_customers").replace(dim_customers(events.applications)),
-        lambda: workspace.table("warehouse/fact_repayments").replace(fact_repayments(events.repayments)),
-        lambda: row_counts(events),
+        dimension_and_mart,
+        lambda: workspace.table("warehouse/fact_repayments").replace(fact),
+        events.signals.count,
     ]
-    counts = in_parallel(workspace.spark, steps)[-1]
+    signals = in_parallel(workspace.spark, steps)[-1]
+    rows = (applied.get["rows"] or 0, repaid.get["rows"], signals)
+    counts = {topic.name: count for topic, count in zip(TOPICS, rows, strict=True)}
     log.info("warehouse rebuilt from %s", counts)
     return counts
 
@@ -33,15 +45,14 @@ def rebuild_warehouse(workspace: Workspace, events: Events) -> dict[str, int]:
 def refresh_mart(mart: Table, history: Events, arrivals: Events) -> int:
     """Upsert the mart rows of the customers named in `arrivals`. `history` includes those arrivals.
 
-    Rows are recomputed from the history and not adjusted, so repeating a refresh changes nothing.
+    Rows are recomputed from the history and not adjusted, so repeating a refresh changes nothing. A Bloom
+    filter drops the other customers' events at the scans, and the few that slip through go once they are
+    aggregated; an exact join before that would shuffle a pooled account's events to a single task.
     Returns the version of the mart that the refresh wrote.
     """
     touched = materialize(union_all(rows.select("customer_id") for rows in arrivals).distinct())
-    if fits_broadcast(touched):
-        fresh = mart_portfolio(Events(*(keep_keys(rows, touched, broadcast=True) for rows in history)))
-    else:
-        # Filtering the raw events would shuffle them by customer, a pooled account's to a single task.
-        fresh = keep_keys(mart_portfolio(history), touched)
+    suspects = BloomFilter(touched)
+    fresh = keep_keys(mart_portfolio(Events(*map(suspects.sieve, history))), touched)
     version = mart.version + 1
     mart.upsert(fresh)
     return version

@@ -102,13 +102,15 @@ def fact_repayments(repayments: DataFrame) -> DataFrame:
     return repayments.select("customer_id", "loan_id", *dated, *payment, *columns(LATENESS))
 
 
-def mart_portfolio(events: Events) -> DataFrame:
+def mart_portfolio(events: Events, customers: DataFrame | None = None) -> DataFrame:
     """The mart by the portfolio's established convention.
 
     Replayed events count, and a customer's instalment counts and shortfall are counted once for each
-    of their behavioural signals. `deduplicated_mart` is free of both effects.
+    of their behavioural signals. `deduplicated_mart` is free of both effects. Pass the dimension as
+    `customers` if it has been computed already.
     """
-    return mart_from_totals(_customer_totals(events))
+    customers = dim_customers(events.applications) if customers is None else customers
+    return mart_from_totals(_customer_totals(customers, events))
 
 
 def deduplicated_mart(events: Events) -> DataFrame:
@@ -119,13 +121,13 @@ def deduplicated_mart(events: Events) -> DataFrame:
         events.repayments.drop("event_type", "ts", "emi_due_date", "payment_mode").distinct(),
         events.signals.drop("event_type", "ts", "app_login_frequency").distinct(),
     )
-    return mart_from_totals(_customer_totals(distinct), once_per_signal=False)
+    return mart_from_totals(_customer_totals(dim_customers(distinct.applications), distinct), once_per_signal=False)
 
 
-def _customer_totals(events: Events) -> DataFrame:
+def _customer_totals(customers: DataFrame, events: Events) -> DataFrame:
     repaid = events.repayments.select("*", *columns(LATENESS)).groupBy("customer_id").agg(*columns(REPAYMENT_TOTALS))
     observed = events.signals.groupBy("customer_id").agg(*columns(SIGNAL_TOTALS, signal_rows="count(*)"))
-    return dim_customers(events.applications).join(repaid, "customer_id", "left").join(observed, "customer_id", "left")
+    return customers.join(repaid, "customer_id", "left").join(observed, "customer_id", "left")
 
 
 def mart_from_totals(totals: DataFrame, once_per_signal: bool = True) -> DataFrame:

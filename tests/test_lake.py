@@ -50,8 +50,13 @@ def test_the_history_describes_each_snapshot_and_a_backfill_resumes(spark, works
     for lines in (spring, spring + winter):
         loading.load_by_quarter(workspace, REPAYMENTS, input_frame(spark, "topic_lines", lines))
 
+    workspace.lake(REPAYMENTS).compact()
+    for more in ([], [repayment(customer_id="c3")]):
+        loading.append_events(workspace, REPAYMENTS, input_frame(spark, "repayments", more))
+
     history = by_key(profile.version_history(workspace), "table_version")
-    assert [history[version]["note"] for version in sorted(history)] == ["2025-Q2", "2025-Q4"]
+    changes = [(history[version]["note"], history[version]["rows_added"]) for version in sorted(history)]
+    assert changes == [("2025-Q2", 2), ("2025-Q4", 2), ("compaction", 0), ("", 0), ("", 1)]
     for version, described in history.items():
         snapshot = workspace.lake(REPAYMENTS).read(version)
         measured = snapshot.selectExpr("count(*)", "count(DISTINCT customer_id)", "max(ts)").first()

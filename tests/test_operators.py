@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.operators import joins
+from creditloom.operators import bloom, joins
 from creditloom.operators.auc import approximate_auc, exact_auc
 from creditloom.operators.ordering import numbered, running_totals
 from creditloom.operators.quantiles import summarize
@@ -110,3 +110,11 @@ def test_a_sample_depends_on_the_keys_alone(spark):
     assert [row.sample_no for row in sample] == list(range(1, 301))
     assert np.mean([row.id for row in sample]) == pytest.approx(10_000, abs=1200)
     assert draw_sample(rows.repartition(3), "id", 300, "test", population=20_000).collect() == sample
+
+
+@pytest.mark.parametrize(("max_words", "most_strangers"), [(bloom.MAX_WORDS, 0.007), (625, 0.2)])
+def test_a_bloom_filter_passes_every_key_and_few_strangers(spark, monkeypatch, max_words, most_strangers):
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    passed = bloom.BloomFilter(spark.range(10_000)).sieve(spark.range(110_000))
+    known, strangers = passed.selectExpr("count_if(id < 10000)", "count_if(id >= 10000)").first()
+    assert known == 10_000 and strangers < most_strangers * 100_000

@@ -1,4 +1,4 @@
-import pytest
+from unittest.mock import Mock
 
 from creditloom.operators import joins
 from creditloom.warehouse import build, queries, tables
@@ -12,6 +12,7 @@ from tests.support import (
     input_frame,
     records,
     repayment,
+    session_settings,
     signal,
 )
 
@@ -46,9 +47,42 @@ def test_a_mart_row_by_hand(spark):
     assert (mart["quiet"]["cohort_quarter"], mart["quiet"]["avg_cash_flow_ratio"]) == ("-Q", 1)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["many customers", "few customers"])
-def test_a_refresh_writes_only_the_named_customers_and_can_be_repeated(spark, workspace, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+def test_the_deduplicated_mart_counts_each_event_once(spark):
+    applied, late, calm = application(), repayment(days_past_due=9, amount_paid=400.0), signal()
+    events = events_of(spark, [applied] * 2, [late, late, repayment()], [calm, calm, signal(avg_monthly_balance=0.0)])
+    shown = ("approved_count", "total_emis", "delinquent_emis", "total_shortfall", "avg_dpd", "avg_balance")
+    assert tables.deduplicated_mart(events).select(*shown).collect() == [(1, 2, 1, 600, 4.5, 10_000)]
+
+
+def test_orphans_are_the_events_that_the_mart_leaves_out(spark):
+    paid = [repayment(), repayment(customer_id="C1"), repayment(customer_id="C1", amount_paid=None)]
+    events = events_of(spark, [application(), application(customer_id=None)], paid, [signal(customer_id=None)])
+    assert {row[0]: row[1:4] for row in tables.orphan_events(events).collect()} == {"C1": (2, 0, 1000), None: (0, 1, 0)}
+
+
+def test_a_rebuild_aggregates_the_applications_once(spark, workspace, monkeypatch):
+    dimension = Mock(wraps=tables.dim_customers)
+    for module in (build, tables):
+        monkeypatch.setattr(module, "dim_customers", dimension)
+    counts = build.rebuild_warehouse(workspace, events_of(spark, [application()] * 3, [repayment()] * 2, [signal()]))
+    assert (list(counts.values()), dimension.call_count, workspace.mart().read().count()) == ([3, 2, 1], 1, 1)
+
+
+def test_a_refresh_drops_other_customers_before_it_aggregates(spark, workspace, monkeypatch):
+    names = [None, *(f"c{number}" for number in range(999))]
+    kinds = (application, repayment, signal)
+    history = events_of(spark, *([event(customer_id=name) for name in names] for event in kinds))
+    aggregate = Mock(wraps=tables.mart_portfolio)
+    monkeypatch.setattr(build, "mart_portfolio", aggregate)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        arrivals = events_of(spark, signals=[signal(customer_id=name) for name in names[:50]])
+        build.refresh_mart(workspace.mart(), history, arrivals)
+    assert all(50 <= rows.count() < 75 for rows in aggregate.call_args.args[0])
+    assert by_key(workspace.mart().read()).keys() == set(names[:50])
+
+
+def test_a_refresh_writes_only_the_named_customers_and_can_be_repeated(spark, workspace):
     applied, paid, newcomer = [application()], [repayment(customer_id="new")], application(customer_id="new")
     mart = workspace.mart().replace(tables.mart_portfolio(events_of(spark, applied, paid)))
     history = events_of(spark, [*applied, newcomer], paid)

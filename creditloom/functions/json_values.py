@@ -6,9 +6,12 @@ unreadable one. Fields are therefore first taken in a raw form and then typed he
 """
 
 INTEGER = r"\A-?\d+\z"
-DECIMAL = r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
-UTC_OFFSET = r"[+-]\d\d(?::?\d\d)?"
-DATE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
+DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+USUAL_DATE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?Z?\z"
+# An ISO 8601 calendar date and a time to the hour or finer, with or without separators. Group 8 is the offset.
+ANY_DATE_TIME = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(?:Z|([+-]\d\d(?::?\d\d)?))?\z"
+)
 
 # Text and booleans must have that type in the JSON, which only a variant remembers. Numbers and
 # timestamps are judged by their spelling, quoted or not.
@@ -35,9 +38,12 @@ def typed_value(raw: str, sql_type: str) -> str:
     if sql_type == "double":
         return f"CASE WHEN {raw} RLIKE r'{DECIMAL}' AND abs({value}) < double('inf') THEN {value} END"
     if sql_type == "timestamp_ntz":
-        with_offset = rf"r'{DATE_TIME}({UTC_OFFSET})\z'"
-        return rf"""CASE
-            WHEN {raw} RLIKE r'{DATE_TIME}Z?\z' THEN {value}
-            WHEN {raw} RLIKE {with_offset} THEN convert_timezone(regexp_extract({raw}, {with_offset}), 'UTC', {value})
+        spelled_out = f"regexp_replace({raw}, r'{ANY_DATE_TIME}', '$1-$2-$3T$4:$5:$6.$7') || '0'"
+        local = f"try_cast(replace(replace({spelled_out}, '::', ':00:'), ':.', ':00.') AS {sql_type})"
+        zone = f"'UTC' || regexp_extract({raw}, r'{ANY_DATE_TIME}', 8)"
+        is_real_zone = f"try_cast('2000-01-01T00:00:00' || {zone} AS {sql_type}) IS NOT NULL"
+        return f"""CASE
+            WHEN {raw} RLIKE r'{USUAL_DATE_TIME}' THEN {value}
+            WHEN {raw} RLIKE r'{ANY_DATE_TIME}' AND {is_real_zone} THEN convert_timezone({zone}, 'UTC', {local})
         END"""
     raise ValueError(f"no rule reads a JSON value as {sql_type}")

@@ -11,12 +11,12 @@ from creditloom.sources.schemas import Topic, ddl
 
 # Columns whose JSON key differs from their name.
 JSON_KEYS = {"ts": "timestamp"}
-STRICT_JSON = """map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"""
-# Spark stops reading after the first JSON value. Inside an envelope, whatever follows that value is noticed.
-ENVELOPED_LINE = """concat('{"events": [', line_text, '], "closed": true}')"""
-HOLDS_ONE_OBJECT = """coalesce(parsed.closed AND parsed.corrupt IS NULL
-    AND size(parsed.events) = 1 AND get(parsed.events, 0) IS NOT NULL, false)"""
+STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Spark stops reading after the first JSON value, so a line is read in a list that ends with a seal. No line can
+# hold its own digest: if the seal comes second, the line was exactly one value.
+SEAL = "sha2(line_text, 256)"
+SEALED_LINE = f"""concat('[', line_text, ', {{"seal": "', {SEAL}, '"}}]')"""
+HOLDS_ONE_OBJECT = f"(get(parsed, 0) IS NOT NULL AND get(parsed, 1).seal <=> {SEAL})"
 
 
 def judge_lines(lines: DataFrame, topic: Topic) -> DataFrame:
@@ -60,12 +60,11 @@ def salvage_lines(lines: DataFrame, topic: Topic) -> DataFrame:
 
 def _typed_lines(lines: DataFrame, topic: Topic) -> DataFrame:
     fields = ddl({JSON_KEYS.get(name, name): raw_type(sql_type) for name, sql_type in topic.types.items()})
-    envelope = f"events array<struct<{fields}>>, closed boolean, corrupt string"
-    parsed = f"from_json({ENVELOPED_LINE}, '{envelope}', {STRICT_JSON})"
+    parsed = f"from_json({SEALED_LINE}, 'array<struct<{fields}, seal string>>', {STRICT_JSON})"
     return (
         lines.where(rf"topic = {literal(topic.name)} AND line_text RLIKE r'(?U)\S'")
         .selectExpr("*", f"{_once(parsed)} AS parsed")
-        .selectExpr("*", f"{HOLDS_ONE_OBJECT} AS is_object", "get(parsed.events, 0) AS raw")
+        .selectExpr("*", f"{HOLDS_ONE_OBJECT} AS is_object", "get(parsed, 0) AS raw")
         .select("*", *columns({name: typed_value(_raw(name), sql_type) for name, sql_type in topic.types.items()}))
     )
 

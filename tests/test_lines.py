@@ -20,13 +20,19 @@ VERDICTS = [
     (changed(emi_amount="12.5", days_past_due="-3"), None),
     (changed(emi_amount=7, amount_paid=1e21), None),
     (changed(extra={"days_past_due": "x", "note": "y" * 40_000}, corrupt="no"), None),
-    (changed(loan_id=""), None),
+    (changed(loan_id="", seal={"forged": 1}), None),
+    (changed(emi_amount=".5", amount_paid="+5.0"), None),
     (GOOD[:40], "malformed"),
     (GOOD[:-1], "malformed"),
     (GOOD + GOOD, "malformed"),
     (f"{GOOD},{GOOD}", "malformed"),
     (f"{GOOD} trailing", "malformed"),
     (GOOD + "]}", "malformed"),
+    (GOOD + '], "x": [1', "malformed"),
+    (GOOD + '], "closed": true} junk', "malformed"),
+    (GOOD + ', {"seal": ""}]', "malformed"),
+    *((f"{GOOD}, {value}", "malformed") for value in ("5", "null", "[]", '""')),
+    *((f"{value}, {GOOD}", "malformed") for value in ("5", "null", "[]", '""')),
     (f"[{GOOD}]", "malformed"),
     (GOOD.replace('"', "'"), "malformed"),
     (changed(emi_amount=float("nan")), "malformed"),
@@ -43,6 +49,7 @@ VERDICTS = [
     *((changed(is_partial=value), "bad_type") for value in ("true", 1)),
     *((changed(loan_id=value), "bad_type") for value in (7, False, {"id": "l1"})),
     *((changed(ts=value), "bad_type") for value in ("2025-03-01", "2025-02-30T10:00:00", "2025-03-01T10:00:00+25:00")),
+    *((changed(ts=value), "bad_type") for value in ("2025-03-01T", "2025-03-01T10:", "20250301T1061", "2025-03-01T1")),
     *((changed(payment_mode=value), "bad_value") for value in ("UPI", "upi ", "")),
     (changed(event_type="loan_application"), "bad_value"),
 ]
@@ -71,10 +78,14 @@ def test_timestamps_become_utc_whatever_the_session_zone(spark):
         "2025-03-01T10:00:00Z": datetime(2025, 3, 1, 10),
         "2025-01-01T02:00:00.5+05:30": datetime(2024, 12, 31, 20, 30, 0, 500_000),
         "2025-03-01T23:00:00-0800": datetime(2025, 3, 2, 7),
+        "2025-03-01T10:00": datetime(2025, 3, 1, 10),
+        "20250301T100000Z": datetime(2025, 3, 1, 10),
+        "2025-03-01T10+02": datetime(2025, 3, 1, 8),
+        "20250301T101112,25-0130": datetime(2025, 3, 1, 11, 41, 12, 250_000),
     }
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         judged = by_key(judge_lines(lines_of(spark, (changed(ts=text) for text in expected)), REPAYMENTS), "line_id")
-    assert [judged[line_id]["ts"] for line_id in range(4)] == list(expected.values())
+    assert [judged[line_id]["ts"] for line_id in range(len(expected))] == list(expected.values())
 
 
 def test_salvage_keeps_what_is_readable_and_names_the_rest(spark):

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from creditloom.functions import above, columns, month_label, rounded
+from creditloom.functions import above, at_least, columns, month_label, rounded
 from creditloom.operators.frames import feature_values
 from creditloom.operators.quantiles import summarize
 from creditloom.quality.checks import is_plausible_income
@@ -35,13 +35,15 @@ def income_by_month(applications: DataFrame) -> DataFrame:
 def population_stability(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, how differently the rows marked `is_later` fall into the deciles of the other rows.
 
-    Half a row is added to every band, so that an empty one does not make the index infinite. `rows` is
-    read more than once.
+    The nulls and the values that lie on a cut have bands of their own, so a shift shows even in a feature
+    that was constant. Half a row is added to every band, so that an empty one does not make the index
+    infinite. `rows` is read more than once.
     """
-    values = feature_values(rows, features, keep=["is_later"]).dropna()
+    values = feature_values(rows, features, keep=["is_later"])
     values = values.select("feature", "is_later", *columns(value=rounded("value", 6)))
     deciles = summarize(values.where("NOT is_later"), "feature", DECILES).select("feature", "quantiles")
-    band = " + ".join(f"int({above(f'value - quantiles[{place}]', 0)})" for place in range(len(DECILES)))
+    passed = (f"int({meets(f'value - quantiles[{i}]', 0)})" for i in range(len(DECILES)) for meets in (at_least, above))
+    band = f"IF(value IS NULL, -1, coalesce({' + '.join(passed)}, 0))"
     shares = {
         f"{side}_share": f"({side} + 0.5D) / sum({side} + 0.5D) OVER (PARTITION BY feature)"
         for side in ("earlier", "later")

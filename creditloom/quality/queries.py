@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.groups import master_table
 from creditloom.features.queries import behavioral_features, new_store, risk_features
-from creditloom.preparation.matrix import MODEL_FEATURES, unpacked
-from creditloom.preparation.splits import TEST, split_mart_by_time
+from creditloom.preparation.matrix import MODEL_FEATURES
+from creditloom.preparation.splits import TEST, time_aware_split
 from creditloom.quality import checks, drift, gate
 from creditloom.session import materialize
 from creditloom.sources.inputs import read_input
@@ -43,6 +43,7 @@ def income_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which model features have shifted between the earlier borrowers and the latest fifth."""
-    sides = split_mart_by_time(mart_portfolio(spark, data_dir))
-    return drift.population_stability(sides.selectExpr(f"{TEST} AS is_later", *unpacked("features")), MODEL_FEATURES)
+    """Which model features, gaps included, have shifted between the earlier borrowers and the latest fifth."""
+    customers = master_table(mart_portfolio(spark, data_dir), ["origination_date"])
+    sides = time_aware_split(customers.select("origination_date", *MODEL_FEATURES))
+    return drift.population_stability(sides.selectExpr("*", f"{TEST} AS is_later"), MODEL_FEATURES)

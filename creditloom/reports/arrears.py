@@ -1,26 +1,32 @@
 """How loans move between degrees of lateness from one month to the next."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.functions import columns
 from creditloom.warehouse.tables import LATENESS
 
+BUCKET = LATENESS["dpd_bucket"]
+
 
 def roll_rates(repayments: DataFrame) -> DataFrame:
     """Of the loan months in each lateness bucket, the share that each bucket follows a month later.
 
-    A loan's month is that of an instalment's due date, and it counts with its latest-paid instalment.
+    A loan's month is that of an instalment's due date, and it counts with its latest-paid instalment, or as
+    'unknown' if no delay is recorded. If nothing was paid for the next month, the loan rolls to 'no_payment':
+    it has ended or stopped paying. The last month of the data has no next one and is left out.
     Loans are reduced to their months first, so replays and a loan with very many payments cost nothing.
     """
-    known = repayments.dropna(subset=["loan_id", "emi_due_date", "days_past_due"])
     month = columns(month_no="12 * year(emi_due_date) + month(emi_due_date)")
+    dated = repayments.select("loan_id", "days_past_due", *month).dropna(subset=["loan_id", "month_no"])
+    bucket = f"CASE WHEN days_past_due IS NULL THEN 'unknown' WHEN days_past_due < 0 THEN 'on_time' ELSE {BUCKET} END"
     next_month = "PARTITION BY loan_id ORDER BY month_no RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING"
     return (
-        known.groupBy("loan_id", *month)
-        .agg(*columns(days_past_due="greatest(max(days_past_due), 0)"))
-        .select("loan_id", "month_no", *columns(from_bucket=LATENESS["dpd_bucket"]))
-        .select("from_bucket", *columns(to_bucket=f"max(from_bucket) OVER ({next_month})"))
-        .dropna()
+        dated.groupBy("loan_id", "month_no")
+        .agg(*columns(days_past_due="max(days_past_due)"))
+        .select("loan_id", "month_no", *columns(from_bucket=bucket))
+        .select("*", *columns(to_bucket=f"coalesce(max(from_bucket) OVER ({next_month}), 'no_payment')"))
+        .where(F.col("month_no") < dated.agg(F.max("month_no")).scalar())
         .groupBy("from_bucket", "to_bucket")
         .agg(*columns(loan_months="count(*)"))
         .selectExpr("*", "loan_months / sum(loan_months) OVER (PARTITION BY from_bucket) AS roll_rate")

@@ -3,12 +3,15 @@
 Each is one aggregation of the mart. Only its few result rows are ordered and numbered.
 """
 
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
 from creditloom.functions import columns, iso_date, literal, lookup, one_of, percent, quarter_label, rounded
 from creditloom.operators.frames import union_all
+from creditloom.session import in_parallel
+from creditloom.sources.workspace import Workspace
 from creditloom.warehouse.tables import SERIOUSLY_LATE
 
 # The wording that the reports give to grades, channels (in report order) and the cohorts under watch.
@@ -82,13 +85,16 @@ def cohort_report(mart: DataFrame, trends: dict[str, str] = COHORT_TRENDS) -> Da
     return _in_order(watched.agg(*columns(SEGMENT_FIGURES, trend=lookup("cohort_quarter", trends))), "cohort_quarter")
 
 
-def findings(mart: DataFrame) -> dict[str, DataFrame]:
-    """The three reports by name. Pass a stored mart, so that all of them see the same state."""
-    return {"grade": grade_report(mart), "channel": channel_report(mart), "cohort": cohort_report(mart)}
+def publish_findings(workspace: Workspace) -> dict[str, DataFrame]:
+    """Replace the tables `reports/<name>` by the three whole reports of one version of the mart, and read them back."""
+    mart = workspace.mart().read()
+    reports = {"grade": grade_report(mart), "channel": channel_report(mart), "cohort": cohort_report(mart)}
+    writes = (partial(workspace.table(f"reports/{name}").replace, rows) for name, rows in reports.items())
+    return {name: table.read() for name, table in zip(reports, in_parallel(workspace.spark, writes), strict=True)}
 
 
 def list_together(reports: dict[str, DataFrame]) -> DataFrame:
-    """The rows of the three `findings` under the columns that they share."""
+    """The rows of the three findings under the columns that they share."""
     wording = {
         "grade": columns(segment="risk_grade", remark="assessment"),
         "channel": columns(segment="channel", remark="unit_economics"),

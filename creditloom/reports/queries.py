@@ -24,9 +24,10 @@ def cohort_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grade, channel and cohort reports of one stored mart, in one list."""
-    mart = Workspace.scratch(spark).mart().replace(mart_portfolio(spark, data_dir))
-    return findings.list_together(findings.findings(mart.read()))
+    """Store the grade, channel and cohort reports of one stored mart, and list their rows together."""
+    workspace = Workspace.scratch(spark)
+    workspace.mart().replace(mart_portfolio(spark, data_dir))
+    return findings.list_together(findings.publish_findings(workspace))
 
 
 def cohort_vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:

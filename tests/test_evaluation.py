@@ -28,3 +28,17 @@ def test_the_estimated_auc_is_within_its_bound(spark, dirty_data):
     for model_id, row in estimated.items():
         assert (row["rows_used"], row["positives"]) == (exact[model_id]["rows_used"], exact[model_id]["positives"])
         assert row["approx_auc"] == pytest.approx(exact[model_id]["auc"], abs=0.0013)
+
+
+def test_the_threshold_sweep_by_hand(spark):
+    sweep = metrics.threshold_sweep(logged(spark, (0.9, 1), (0.5, 1), (0.5, 0), (0.1, 0), (None, 1)))
+    assert sorted(sweep.drop("model_id").collect()) == [
+        (0.1, 2, 2, 1, 1, 0.5),
+        (0.5, 2, 1, 1, 0.5, 2 / 3),
+        (0.9, 1, 0, 0.5, 0, 1),
+    ]
+
+
+def test_calibration_by_hand(spark):
+    bands = metrics.calibration(logged(spark, (0.25, 1), (0.25, 0), (0.0, 0), (1.0, 0), (0.5, None)))
+    assert sorted(bands.drop("model_id").collect()) == [(0, 1, 0, 0, 0), (20, 2, 0.25, 0.5, 0.3125), (90, 1, 1, 0, 1)]

@@ -1,12 +1,16 @@
+import math
+from datetime import datetime
+
 import pytest
 
 from creditloom.features.store import MASTER, FeatureStore
 from creditloom.functions import columns
+from creditloom.quality import drift, queries
 from creditloom.quality.gate import SUITES, validate
 from creditloom.session import materialize
 from creditloom.sources.workspace import Workspace
 from creditloom.warehouse.tables import mart_portfolio
-from tests.support import application, events_of
+from tests.support import application, by_key, deliver, events_of, input_frame
 
 # Damage to a clean table, made up for the test, and exactly the checks that must notice it.
 DAMAGE = [
@@ -67,3 +71,32 @@ def test_the_shape_of_the_master_table_is_checked(spark, store):
     assert failed(MASTER, shrunk) == {"row_count_above_100", "all_expected_cols_present"}
     padded = master.unionByName(spark.sql("SELECT string(NULL) AS customer_id"), allowMissingColumns=True)
     assert failed(MASTER, padded) == {"no_all_null_rows", "no_duplicate_customers", "income_k_positive"}
+
+
+def test_income_by_month_by_hand(spark):
+    incomes = {1: [20_000.0, 40_000.0, None], 2: [6000.0], 4: [600_000.0]}
+    applied = [
+        application(ts=datetime(2025, month, 9), income_monthly=own) for month in incomes for own in incomes[month]
+    ]
+    assert sorted(drift.income_by_month(input_frame(spark, "loan_applications", applied + applied[:1])).collect()) == [
+        ("2025-01", 3, 2, 30, True, None),
+        ("2025-02", 1, 1, 6, False, 0.2),
+        ("2025-04", 1, 1, 600, False, None),
+    ]
+
+
+def test_a_shift_shows_although_the_earlier_values_tie(spark):
+    features = {"code": "IF(id < 100, 5, 1)", "flag": "int(id < 105)", "steady": "id % 4"}
+    rows = spark.range(200).select(*columns(features, is_later="id >= 100"))
+    found = by_key(drift.population_stability(rows, list(features)), "feature")
+    assert found["code"]["psi"] == pytest.approx(2 * 100 / 101 * math.log(100.5 / 0.5)) and found["steady"]["psi"] == 0
+    assert [found[name]["verdict"] for name in features] == ["shifted", "shifted", "stable"]
+
+
+def test_a_rise_in_missing_values_is_drift(spark, tmp_path):
+    later = {"origination_date": "2026-01-01", "income_monthly": None}
+    applied = [application(customer_id=f"c{number}", **(later if number < 20 else {})) for number in range(100)]
+    for name, rows in (("loan_applications", applied), ("repayments", []), ("behavioral_signals", [])):
+        deliver(spark, tmp_path, name, rows)
+    moved = queries.feature_drift(spark, str(tmp_path)).where("verdict <> 'stable'").drop("psi")
+    assert moved.collect() == [("income_k", 80, 20, "shifted")]

@@ -71,7 +71,7 @@ def test_cards_are_read_from_a_json_index(spark, tmp_path):
         "model_name": "scorer",
         "version": 1,
         "status": "champion",
-        "registered": "2026-06-12T15:12:50+00:00",
+        "registered": "2025-02-03T09:00:00+00:00",
         "metrics": {"auc": 0.9},
         "features": ["max_dpd", "income_k", "avg_dpd", "max_dpd"],
         "params": {"max_depth": 5},

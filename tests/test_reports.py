@@ -1,8 +1,8 @@
 from datetime import datetime, timedelta
 
-from creditloom.reports import early_warning, findings, policy
+from creditloom.reports import arrears, early_warning, findings, policy, segments
 from creditloom.warehouse.tables import dim_customers, mart_portfolio
-from tests.support import application, by_key, events_of, repayment, signal
+from tests.support import application, by_key, events_of, input_frame, repayment, signal
 
 
 def test_a_policy_keeps_unknown_grades_and_drops_missing_ones(spark):
@@ -58,3 +58,52 @@ def test_a_signal_is_followed_from_day_60_to_day_90(spark):
     ]
     events = events_of(spark, repayments=missed, signals=signals * 2)
     assert early_warning.backtest(events.signals, events.repayments).collect() == [(True, False, 4, 4, 2, 0.5)]
+
+
+def test_the_findings_are_stored_whole(spark, workspace):
+    grades = ["A", *(f"grade {number}" for number in range(120)), "z" * 200]
+    applied = [application(customer_id=grade, risk_grade=grade) for grade in grades]
+    workspace.mart().replace(mart_portfolio(events_of(spark, applied)))
+    for _ in range(2):
+        findings.publish_findings(workspace)
+    stored = (workspace.table(f"reports/{name}").read() for name in ("grade", "channel", "cohort"))
+    grade, channel, cohort = (report.collect() for report in stored)
+    assert [row.risk_grade for row in grade] == sorted(grades)
+    assert grade[0] == (1, "A", 1, 0, 11_500, 600, "Prime — Expand")
+    assert channel == [(1, "app", "App (Direct)", 122, 500, "1.5 days", 0, 11_500, "Best")]
+    assert cohort == [(1, "2025-Q1", 122, 0, 11_500, "Baseline")]
+
+
+def test_roll_rates_show_loans_that_stop_paying(spark):
+    delays = {"cured": [45, -2, 0], "stopped": [45], "unrecorded": [None, 70], None: [1, 1]}
+    paid = [
+        repayment(loan_id=loan, emi_due_date=due, days_past_due=days)
+        for loan, own in delays.items()
+        for due, days in zip([datetime(2025, 12, 31), datetime(2026, 1, 1), datetime(2026, 2, 28)], own, strict=False)
+    ]
+    assert sorted(arrears.roll_rates(input_frame(spark, "repayments", paid * 2)).collect()) == [
+        ("dpd_31_60", "no_payment", 1, 0.5),
+        ("dpd_31_60", "on_time", 1, 0.5),
+        ("dpd_60_plus", "no_payment", 1, 1),
+        ("on_time", "on_time", 1, 1),
+        ("unknown", "dpd_60_plus", 1, 1),
+    ]
+
+
+def test_profit_and_loss_of_segments_by_hand(spark):
+    applied = [
+        *(application(customer_id=f"good{number}") for number in range(3)),
+        application(customer_id="bad", risk_grade="E"),
+        application(customer_id="unpriced", loan_product="bnpl", loan_tenure_months=20, interest_rate=None),
+    ]
+    mart = mart_portfolio(events_of(spark, applied))
+    assert sorted(segments.product_tenure_profitability(mart).collect()) == [
+        ("bnpl", "other", 1, 0, None, None, None),
+        ("personal", "12_18", 4, 25, 1500, 6000, False),
+    ]
+    assert sorted(segments.value_destroying_segments(mart).collect()) == [
+        ("E", product, channel, band, 1, 1, -28_500, -28_500)
+        for product in ("(all)", "personal")
+        for channel in ("(all)", "app")
+        for band in ("(all)", "12_18")
+    ]

@@ -5,11 +5,11 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from creditloom.catalog import named_queries
+from creditloom.features.keyed import KeyedFeatures
 from creditloom.features.store import ALL_GROUPS, FeatureStore
 from creditloom.lake.profile import table_stats
 from creditloom.plans import layers
@@ -18,14 +18,15 @@ from creditloom.quality.gate import is_gate_closed
 from creditloom.registry.cards import listing, read_card_index
 from creditloom.registry.store import Registry
 from creditloom.reports import findings, policy
+from creditloom.scoring.watchlist import publish_watchlist
 from creditloom.session import build_session
 from creditloom.sources.inputs import Events, read_events, read_input
-from creditloom.sources.streams import stream_input, topic_files
+from creditloom.sources.streams import stream_input
 from creditloom.sources.workspace import Workspace
 from creditloom.streaming import jobs
-from creditloom.streaming.ingestion import LineSource
-from creditloom.streaming.queries import line_source
+from creditloom.streaming.ingestion import LineSource, line_table, topic_files
 from creditloom.training.experiment import TrainingRun, run_index
+from creditloom.training.retraining import retrain_all
 from creditloom.warehouse.tables import HIGH_RISK_GRADES
 
 log = logging.getLogger(__name__)
@@ -83,12 +84,18 @@ def _parser() -> argparse.ArgumentParser:
     lookup = command("lookup", _lookup)
     lookup.add_argument("customer_id")
     lookup.add_argument("--groups", nargs="+", default=ALL_GROUPS, choices=ALL_GROUPS)
+    command("publish", _publish)
+    fetch = command("fetch", _fetch)
+    fetch.add_argument("customer_ids", nargs="+")
+    fetch.add_argument("--groups", nargs="+", default=ALL_GROUPS, choices=ALL_GROUPS)
     command("describe", _describe)
     command("runs", _runs)
     command("models", _models)
     command("adopt", _adopt).add_argument("source", help="a data folder, or a .json list of model cards")
     command("promote", _promote).add_argument("model_id")
+    command("retrain", _retrain)
     command("score", _score)
+    command("watchlist", _watchlist)
     stream = command("stream", _stream)
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("data_dir")
@@ -109,7 +116,7 @@ def _load(workspace: Workspace, options) -> None:
 
 def _warehouse(workspace: Workspace, options) -> None:
     """Layer 1: ingest new topic lines and rebuild the warehouse."""
-    _show(layers.run_data_layer(workspace, _lines(workspace, options)))
+    _show(layers.run_data_layer(workspace, _lines(options)))
 
 
 def _features(workspace: Workspace, _options) -> int:
@@ -131,7 +138,7 @@ def _train(workspace: Workspace, options) -> int:
 
 def _all(workspace: Workspace, options) -> int:
     """Run the three layers in order, skipping the stages that this run has finished."""
-    stages = run_all(workspace, _lines(workspace, options), TrainingRun(workspace, options.run_id))
+    stages = run_all(workspace, _lines(options), TrainingRun(workspace, options.run_id))
     _show(stages)
     return int(not stages.where("status = 'failed'").isEmpty())
 
@@ -142,9 +149,9 @@ def _lake(workspace: Workspace, _options) -> None:
 
 
 def _findings(workspace: Workspace, _options) -> None:
-    """Show the portfolio summary and the grade, channel and cohort reports."""
-    mart = workspace.mart().read()
-    _show(findings.portfolio_summary(mart), *findings.findings(mart).values())
+    """Store the whole grade, channel and cohort reports under `reports`, and show them with the portfolio summary."""
+    reports = findings.publish_findings(workspace).values()
+    _show(findings.portfolio_summary(workspace.mart().read()), *(report.orderBy("row_no") for report in reports))
 
 
 def _policy(workspace: Workspace, options) -> None:
@@ -158,6 +165,17 @@ def _lookup(workspace: Workspace, options) -> None:
     print(json.dumps(FeatureStore(workspace).online(options.groups, options.customer_id)))
 
 
+def _publish(workspace: Workspace, _options) -> None:
+    """Lay the stored feature groups out for `fetch`."""
+    _show(KeyedFeatures(workspace).publish().read().groupBy("feature_group").count())
+
+
+def _fetch(workspace: Workspace, options) -> None:
+    """Print some customers' published features as JSON lines, reading only the parts that can hold them."""
+    for row in KeyedFeatures(workspace).lookup(options.groups, options.customer_ids).collect():
+        print(json.dumps(row.asDict()))
+
+
 def _describe(workspace: Workspace, _options) -> None:
     """Show the feature groups and the statistics of their features."""
     store = FeatureStore(workspace)
@@ -175,11 +193,12 @@ def _models(workspace: Workspace, _options) -> None:
 
 
 def _adopt(workspace: Workspace, options) -> None:
-    """Start the registry from the cards and trees of a data folder, or from a JSON list of cards."""
+    """Start the registry from the cards and models of a data folder, or from a JSON list of cards."""
     if options.source.endswith(".json"):
         existing = [read_card_index(workspace.spark, options.source)]
     else:
-        existing = [read_input(workspace.spark, options.source, name) for name in ("model_cards", "model_nodes")]
+        tables = ("model_cards", "model_nodes", "model_weights")
+        existing = [read_input(workspace.spark, options.source, name) for name in tables]
     Registry(workspace).start_from(*existing)
     _models(workspace, options)
 
@@ -190,11 +209,21 @@ def _promote(workspace: Workspace, options) -> None:
     _models(workspace, options)
 
 
+def _retrain(workspace: Workspace, _options) -> None:
+    """Retrain every registered name on those of its features that are present, as challengers."""
+    _show(retrain_all(workspace))
+
+
 def _score(workspace: Workspace, _options) -> None:
     """Score every customer with the champion and store the scores."""
     _show(layers.score_portfolio(workspace).groupBy("model_id", "predicted").count())
 
 
+def _watchlist(workspace: Workspace, _options) -> None:
+    """Store the list of good customers at risk under `reports`, and show its top."""
+    _show(publish_watchlist(workspace, *Registry(workspace).champion()).orderBy("watch_rank"))
+
+
 def _stream(workspace: Workspace, options) -> None:
     """Bring a live table up to date with the files of a data folder's event tables."""
     events = Events.per_topic(lambda topic: stream_input(workspace.spark, options.data_dir, topic.name))
@@ -216,10 +245,8 @@ def _query(options) -> None:
         _show(result)
 
 
-def _lines(workspace: Workspace, options) -> LineSource:
-    if options.topic_files:
-        return partial(topic_files, workspace.spark, options.topic_files)
-    return line_source(workspace.spark, options.data_dir)
+def _lines(options) -> LineSource:
+    return topic_files(options.topic_files) if options.topic_files else line_table(options.data_dir)
 
 
 def _show(*results: DataFrame) -> None:

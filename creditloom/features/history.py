@@ -9,14 +9,21 @@ from creditloom.operators.joins import lookup_join
 from creditloom.warehouse.tables import SIGNAL_MEANS, SIGNAL_PEAKS, SIGNALS_OR_DEFAULTS
 
 
+def known_signals(signals: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each signal once, with `known_at`: its first logged arrival, or its `ts` if that is later or none is logged."""
+    first = arrivals.groupBy("event_id").agg(*columns(arrived_at="min(arrived_at)"))
+    logged = signals.dropDuplicates(["event_id"]).join(first, "event_id", "left")
+    return logged.selectExpr(*signals.columns, "greatest(ts, arrived_at) AS known_at")
+
+
 def features_as_requested(requests: DataFrame, signals: DataFrame) -> DataFrame:
-    """Each request's behavioural features from the signals of earlier days, as a nightly store held them.
+    """Each request's behavioural features from the `known_signals` of earlier days, as a nightly store held them.
 
     Requests are never paired with signals. Both are reduced to one line per customer and day, so even a
     pooled account's window is no longer than the calendar. Without signals the mart's defaults apply.
     """
     asked = requests.select("customer_id", *columns(day="date(requested_at)"))
-    seen = signals.select("customer_id", *columns(SIGNAL_MEANS | SIGNAL_PEAKS, day="date(ts)", is_signal="true"))
+    seen = signals.select("customer_id", *columns(SIGNAL_MEANS | SIGNAL_PEAKS, day="date(known_at)", is_signal="true"))
 
     earlier = "OVER (PARTITION BY customer_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     daily, so_far = {"signal_rows": "count(is_signal)"}, {"signal_rows": f"sum(signal_rows) {earlier}"}

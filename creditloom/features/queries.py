@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features import statistics
 from creditloom.features.groups import ACQUISITION, BEHAVIORAL, RISK, master_table, registered_features
-from creditloom.features.history import features_as_requested
+from creditloom.features.history import features_as_requested, known_signals
+from creditloom.features.keyed import KeyedFeatures
 from creditloom.features.store import ALL_GROUPS, MASTER, FeatureStore, answer_requests, for_customers
 from creditloom.session import materialize
 from creditloom.sources.inputs import read_input
@@ -50,8 +51,13 @@ def online_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behavioural features that were known on the day of each request, free of anything learnt since."""
-    requests, signals = (read_input(spark, data_dir, name) for name in ("feature_requests", "behavioral_signals"))
-    return features_as_requested(requests, signals)
+    signals, arrivals = (read_input(spark, data_dir, name) for name in ("behavioral_signals", "signal_arrivals"))
+    return features_as_requested(read_input(spark, data_dir, "feature_requests"), known_signals(signals, arrivals))
+
+
+def publish_keyed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the three groups out so that fetching a few customers reads only a few parts, and read all of them back."""
+    return KeyedFeatures(new_store(spark, data_dir).workspace).publish().read()
 
 
 def feature_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ FROM (
         5 * greatest(1 - avg_cash_flow_ratio, 0) + 2 * missed_bills
             + 1.5 * (max_spending_shocks + (avg_balance_volatility - 1e-8 > 10000)::INT) AS points
     FROM feature_requests r
-    LEFT JOIN behavioral_signals s ON s.customer_id = r.customer_id AND ts::DATE < requested_at::DATE
+    LEFT JOIN (
+        SELECT DISTINCT *, (SELECT min(arrived_at) FROM signal_arrivals a WHERE a.event_id = b.event_id) AS arrived_at
+        FROM behavioral_signals b
+    ) s ON s.customer_id = r.customer_id AND greatest(ts, coalesce(arrived_at, ts))::DATE < requested_at::DATE
     GROUP BY request_id, requested_at, r.customer_id
 )

@@ -10,12 +10,13 @@ from creditloom.preparation.prepared import prepare
 from creditloom.quality.gate import Verdict, validate
 from creditloom.registry.cards import PROMOTION_AUC, SCORER
 from creditloom.registry.store import Registry
-from creditloom.reports.findings import portfolio_summary
+from creditloom.reports.findings import portfolio_summary, publish_findings
 from creditloom.scoring.forest import score_customers
 from creditloom.sources.schemas import APPLICATIONS, REPAYMENTS, SIGNALS
 from creditloom.sources.table import Batch
 from creditloom.sources.workspace import Workspace
 from creditloom.streaming.ingestion import LineSource, ingest
+from creditloom.streaming.jobs import store_scores
 from creditloom.training.experiment import TREE_MODEL, TrainingRun
 from creditloom.warehouse.build import rebuild_warehouse
 
@@ -34,6 +35,13 @@ def run_data_layer(workspace: Workspace, source: LineSource) -> DataFrame:
     return summary.select(*columns({name: f"{size}L" for name, size in sizes.items()}), "*")
 
 
+def run_findings(workspace: Workspace, source: LineSource) -> dict[str, DataFrame]:
+    """The analyst's run: ingest new lines, rebuild the warehouse and replace the three stored reports."""
+    ingest(workspace, source)
+    rebuild_warehouse(workspace, workspace.lake_events())
+    return publish_findings(workspace)
+
+
 def run_feature_layer(workspace: Workspace) -> tuple[Verdict, DataFrame]:
     """Rebuild and validate the feature tables, and publish the offline matrix only if every check passes.
 
@@ -82,4 +90,4 @@ def register_run(run: TrainingRun, gate: float = PROMOTION_AUC) -> str | None:
 def score_portfolio(workspace: Workspace) -> DataFrame:
     """Score every customer of the stored master table with the registry's champion, and store the scores."""
     scores = score_customers(model_matrix(workspace.features(MASTER).read()), *Registry(workspace).champion())
-    return workspace.table("scores/champion").replace(scores).read()
+    return store_scores(workspace, scores)

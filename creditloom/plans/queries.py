@@ -1,9 +1,13 @@
 """Whole layers run over a data folder, each in a new workspace."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions import literal
 from creditloom.lake.conformance import conforming, set_aside
+from creditloom.lake.loading import append_events
+from creditloom.operators.frames import union_all
 from creditloom.plans import layers
 from creditloom.plans.full_run import load_history, run_all
 from creditloom.preparation.queries import workspace_with_master
@@ -11,14 +15,26 @@ from creditloom.registry.store import Registry
 from creditloom.session import in_parallel
 from creditloom.sources.inputs import read_events, read_input
 from creditloom.sources.workspace import Workspace
-from creditloom.streaming.queries import line_source
+from creditloom.streaming.ingestion import line_table
 from creditloom.training.experiment import TrainingRun
 from creditloom.warehouse.tables import mart_portfolio
 
 
 def events_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw topic lines through an empty lake to the warehouse tables and the portfolio summary."""
-    return layers.run_data_layer(Workspace.scratch(spark), line_source(spark, data_dir))
+    return layers.run_data_layer(Workspace.scratch(spark), line_table(data_dir))
+
+
+def events_to_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the topic lines to a lake of all events, and list the three stored reports with all their columns."""
+    workspace = Workspace.scratch(spark)
+    given = read_events(spark, data_dir).with_topics()
+    in_parallel(spark, (partial(append_events, workspace, topic, rows) for rows, topic in given))
+    reports = layers.run_findings(workspace, line_table(data_dir))
+    stacked = union_all(rows.selectExpr(f"{literal(name)} AS report", "*") for name, rows in reports.items())
+    segments = ("risk_grade", "acquisition_channel", "channel", "cohort_quarter")
+    figures = ("customers", "delinquency_pct", "avg_return", "avg_clv", "avg_cac", "turnaround")
+    return stacked.select("report", "row_no", *segments, *figures, "assessment", "unit_economics", "trend")
 
 
 def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +60,4 @@ def events_to_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     load_history(workspace, read_events(spark, data_dir))
     Registry(workspace).start_from(read_input(spark, data_dir, "model_cards"))
-    return run_all(workspace, line_source(spark, data_dir), TrainingRun(workspace))
+    return run_all(workspace, line_table(data_dir), TrainingRun(workspace))

@@ -7,10 +7,13 @@ from creditloom.preparation.queries import model_matrix
 from creditloom.registry.cards import BASELINE, SCORER, challenger_ids, champion_id
 from creditloom.reports.policy import MONEY_COLUMNS, score_cutoffs
 from creditloom.scoring import importance, shapley
+from creditloom.scoring.backtest import backtest_by_quarter
 from creditloom.scoring.comparison import swap_sets
 from creditloom.scoring.forest import Forest, load_forest, load_forests, score_customers
 from creditloom.scoring.linear import LinearModel
-from creditloom.sources.inputs import read_input
+from creditloom.scoring.watchlist import publish_watchlist
+from creditloom.sources.inputs import read_events, read_input
+from creditloom.sources.workspace import Workspace
 from creditloom.warehouse.queries import mart_portfolio
 
 
@@ -50,6 +53,19 @@ def early_warning_signal_ranking(spark: SparkSession, data_dir: str) -> DataFram
     return importance.rank_warning_signals(_explanations(spark, data_dir))
 
 
+def early_warning_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who are not yet delinquent but at risk, by expected loss, each with the signals behind the warning."""
+    workspace = Workspace.scratch(spark)
+    workspace.mart().replace(mart_portfolio(spark, data_dir))
+    return publish_watchlist(workspace, *_champion(spark, data_dir))
+
+
+def champion_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the champion, on what was known as each quarter began, foresaw who turned seriously late in it."""
+    arrivals = read_input(spark, data_dir, "signal_arrivals")
+    return backtest_by_quarter(read_events(spark, data_dir), arrivals, *_champion(spark, data_dir))
+
+
 def stored_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most important features of every stored model, trees and linear alike."""
     trees = importance.tree_importance(read_input(spark, data_dir, "model_nodes"))

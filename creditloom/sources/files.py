@@ -1,4 +1,4 @@
-"""Small JSON documents on whichever file system Spark is set up for: local, HDFS or an object store."""
+"""Listings and small JSON documents on whichever file system Spark is set up for: local, HDFS or an object store."""
 
 import json
 import uuid
@@ -10,6 +10,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).isDirectory(_hadoop_path(spark, path))
 
 
+def file_lengths(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The URI and the length of each file that matches a glob pattern."""
+    found = _file_system(spark, pattern).globStatus(_hadoop_path(spark, pattern)) or []
+    return {status.getPath().toUri().toASCIIString(): status.getLen() for status in found if status.isFile()}
+
+
 class DocumentFolder:
     """A folder of write-once JSON documents."""
 

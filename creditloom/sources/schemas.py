@@ -93,6 +93,7 @@ INPUT_TYPES = {topic.name: topic.types for topic in TOPICS} | {
         "customer_id": "string",
         "feature_groups": "array<string>",
     },
+    "signal_arrivals": {"arrival_id": "bigint", "event_id": "string", "arrived_at": "timestamp_ntz"},
     "model_scores": {
         "model_id": "string",
         "customer_id": "string",

@@ -1,14 +1,13 @@
-"""Streaming sources: JSON-lines topic files, growing input tables, and replays of finished ones."""
+"""Streaming sources: growing input tables, and replays of finished ones."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.functions import literal
 from creditloom.session import new_folder
 from creditloom.sources.files import is_folder
 from creditloom.sources.inputs import input_path, read_input
-from creditloom.sources.schemas import INPUT_TYPES, SCHEMAS, Topic
+from creditloom.sources.schemas import INPUT_TYPES, SCHEMAS
 
 # However long the backlog, one micro-batch takes no more than this.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -16,20 +15,6 @@ MAX_BATCH_FILES = 2000
 REPLAY_BATCHES = 3
 
 
-def topic_files(spark: SparkSession, folder: str, topic: Topic) -> DataFrame:
-    """The lines of the files `<topic>*.jsonl` in a folder. A file is read once, so it must arrive complete.
-
-    Plain files do not number their lines, so `line_id` is null.
-    """
-    lines = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES).text(f"{folder}/{topic.name}*.jsonl")
-    return lines.selectExpr(
-        "bigint(NULL) AS line_id",
-        f"{literal(topic.name)} AS topic",
-        "date(_metadata.file_modification_time) AS delivery_date",
-        "value AS line_text",
-    )
-
-
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files, those added later included."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}

@@ -1,32 +1,57 @@
-"""Consuming the topics into the lake, each as a stream of its own."""
+"""Consuming the topics into the lake, exactly once: from a stream of lines, or from files that keep growing."""
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, Row
 
+from creditloom.functions import literal, one_of
 from creditloom.lake.loading import land_lines
 from creditloom.lake.profile import table_stats
-from creditloom.session import in_parallel
+from creditloom.session import cached, in_parallel
+from creditloom.sources.files import DocumentFolder, file_lengths, is_folder
+from creditloom.sources.inputs import input_path
 from creditloom.sources.schemas import TOPICS, Topic
+from creditloom.sources.streams import MAX_BATCH_BYTES, stream_input
+from creditloom.sources.table import Batch
+from creditloom.sources.tails import Span, read_lines, whole_lines
 from creditloom.sources.workspace import Workspace
 from creditloom.streaming.runner import run_stream
 
 log = logging.getLogger(__name__)
 
-# Gives a stream with a topic's lines: line_id, topic, delivery_date and line_text. Other topics' lines are skipped.
-LineSource = Callable[[Topic], DataFrame]
+FILE_READER = "topic-files"
 
+# Lands the lines of some topics that a workspace has not seen yet.
+LineSource = Callable[[Workspace, Sequence[Topic]], object]
 
-def consume(workspace: Workspace, topic: Topic, lines: DataFrame, every: str | None = None) -> None:
-    """Land the lines that this workspace has not seen yet."""
-    run_stream(lines, f"{workspace.lake(topic).path}/_stream", partial(land_lines, workspace, topic), every=every)
+
+def line_table(data_dir: str) -> LineSource:
+    """The folder's table `topic_lines`, and the files that it gains."""
+
+    def land(workspace: Workspace, topics: Sequence[Topic]) -> None:
+        folders = (f"{input_path(data_dir, 'topic_lines')}/topic={topic.name}" for topic in topics)
+        by_topic = any(is_folder(workspace.spark, folder) for folder in folders)
+        consume(workspace, stream_input(workspace.spark, data_dir, "topic_lines"), topics, by_topic)
+
+    return land
+
+
+def topic_files(folder: str) -> LineSource:
+    """The files `<topic>*.jsonl` in a folder, and the lines that they gain."""
+
+    def land(workspace: Workspace, topics: Sequence[Topic]) -> None:
+        in_parallel(workspace.spark, (partial(follow_files, workspace, folder, topic) for topic in topics))
+
+    return land
 
 
 def ingest(workspace: Workspace, source: LineSource, topics: Sequence[Topic] = TOPICS) -> dict[str, Row]:
-    """Catch up on the topics side by side, and report each one's `table_stats`."""
-    in_parallel(workspace.spark, (partial(consume, workspace, topic, source(topic)) for topic in topics))
+    """Catch up on the topics, and report each one's `table_stats`."""
+    source(workspace, topics)
     stats = {row.topic: row for row in table_stats(workspace, topics).collect()}
     for row in stats.values():
         if row.row_count + row.rejected_lines == 0:
@@ -34,3 +59,73 @@ def ingest(workspace: Workspace, source: LineSource, topics: Sequence[Topic] = T
         else:
             log.info("lake table %s", row.asDict())
     return stats
+
+
+def consume(
+    workspace: Workspace,
+    lines: DataFrame,
+    topics: Sequence[Topic] = TOPICS,
+    by_topic: bool = False,
+    every: str | None = None,
+) -> None:
+    """Land the new lines of a stream of line_id, topic, delivery_date and line_text, reading each of them once.
+
+    One stream feeds all three lake tables. If the source is partitioned `by_topic`, or only some topics are
+    wanted, each has a stream of its own that filters in the scan. A workspace stays with the way in which it
+    began, because the two keep different reading positions.
+    """
+    spark, shared = workspace.spark, workspace.path("lake/_stream")
+    own = {topic: f"{workspace.lake(topic).path}/_stream" for topic in TOPICS}
+    apart = by_topic or len(topics) < len(TOPICS) or any(is_folder(spark, position) for position in own.values())
+    streams = {own[topic]: [topic] for topic in topics} if apart and not is_folder(spark, shared) else {shared: TOPICS}
+
+    def run(position: str, fed: Sequence[Topic]) -> None:
+        def land(batch_lines: DataFrame, batch: Batch) -> None:
+            with cached(batch_lines) if len(fed) > 1 else nullcontext():
+                in_parallel(spark, (partial(land_lines, workspace, topic, batch_lines, batch) for topic in fed))
+
+        run_stream(lines.where(one_of("topic", (topic.name for topic in fed))), position, land, every=every)
+
+    in_parallel(spark, (partial(run, position, fed) for position, fed in streams.items()))
+
+
+def follow_files(workspace: Workspace, folder: str, topic: Topic) -> list[Span]:
+    """Land the whole lines that the files `<topic>*.jsonl` have gained since the last run, and return their spans.
+
+    How far a batch will read is written down before it is landed, so a run that was cut off repeats that very
+    batch. A file may only grow; one that has become shorter is an error.
+    """
+    spark, tables = workspace.spark, (workspace.lake(topic), workspace.rejected_lines(topic))
+    plans = DocumentFolder(spark, f"{tables[0].path}/_files")
+    lengths = file_lengths(spark, f"{folder}/{topic.name}*.jsonl")
+    if not any(lengths.values()):
+        log.warning("no file of topic %s in %s holds anything", topic.name, folder)
+
+    finished = min(table.commit().batches.get(FILE_READER, -1) for table in tables)
+    positions = plans.read(str(finished)) if finished >= 0 else {}
+    landed: list[Span] = []
+    for number in count(finished + 1):
+        if not plans.exists(str(number)):
+            ends = _next_positions(positions, lengths)
+            if ends == positions:
+                break
+            plans.create(str(number), ends)
+        ends = plans.read(str(number))
+        spans = [Span(file, positions.get(file, 0), end) for file, end in ends.items() if end > positions.get(file, 0)]
+        about = (f"{literal(topic.name)} AS topic", "current_date() AS delivery_date")
+        land_lines(workspace, topic, read_lines(spark, spans).selectExpr("*", *about), Batch(FILE_READER, number))
+        positions = ends
+        landed += spans
+    return landed
+
+
+def _next_positions(positions: dict[str, int], lengths: dict[str, int]) -> dict[str, int]:
+    ends, room = dict(positions), MAX_BATCH_BYTES
+    for file, length in lengths.items():
+        start = positions.get(file, 0)
+        if length < start:
+            raise ValueError(f"{file} has {length} bytes, but {start} of it have been read")
+        if length > start and (end := whole_lines(Span(file, start, min(length, start + room))).end) > start:
+            ends[file] = end
+            room -= end - start
+    return ends

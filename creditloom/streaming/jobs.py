@@ -12,17 +12,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from creditloom.features.groups import BEHAVIORAL
-from creditloom.functions import columns, month_label
+from creditloom.functions import columns, month_label, one_of
 from creditloom.operators.frames import union_all
 from creditloom.operators.joins import fits_broadcast, keep_keys, lookup_join
 from creditloom.reports.early_warning import flagged_signals
+from creditloom.session import cached, materialize
 from creditloom.sources.inputs import Events
-from creditloom.sources.table import Table
+from creditloom.sources.table import Batch, Table
 from creditloom.sources.workspace import Workspace
-from creditloom.streaming.runner import stream_into
+from creditloom.streaming.runner import run_stream, stream_into
 from creditloom.warehouse import tables
 
 IDENTIFIED = "customer_id IS NOT NULL"
+# Up to this many ids are handed to the Parquet reader as a list.
+MAX_LISTED_IDS = 1000
 
 
 def maintain_mart(workspace: Workspace, events: Events, every: str | None = None) -> Table:
@@ -100,21 +103,40 @@ def maintain_online_store(workspace: Workspace, signals: DataFrame, every: str |
     return stream_into(workspace.table("live/online_store", key="customer_id"), features, "update", every=every)
 
 
+def store_scores(workspace: Workspace, scores: DataFrame) -> DataFrame:
+    """Store the champion's scores in ranges of `customer_id`, so that a few ids are found in a few row groups."""
+    in_ranges = materialize(scores).repartitionByRange("customer_id").sortWithinPartitions("customer_id")
+    return workspace.table("scores/champion").replace(in_ranges).read()
+
+
 def answer_score_requests(
     workspace: Workspace, requests: DataFrame, scores: DataFrame, every: str | None = None
 ) -> Table:
-    """Append an answer to each request from the stored `scores`, which hold each customer once."""
-    known = scores.select("customer_id", "model_id", "probability", "predicted")
+    """Append an answer to each request from the stored `scores`, which hold each customer once.
 
-    def answer(batch: DataFrame) -> DataFrame:
-        asked = batch.select("customer_id").distinct()
-        # A small batch picks its customers out of a scan, so that the scores are not shuffled for every batch.
-        relevant = keep_keys(known, asked, broadcast=True) if fits_broadcast(asked) else known
-        matched = lookup_join(batch, relevant, "customer_id")
-        return matched.selectExpr(*batch.columns, "model_id IS NOT NULL AS is_found", *known.columns[1:])
-
-    questions = requests.select("request_id", "requested_at", "customer_id")
-    return stream_into(workspace.table("live/request_scores"), questions, "append", answer, every)
+    A batch is read once. The scores are shuffled only for one that asks about too many customers to broadcast.
+    """
+    known = scores.select("customer_id", "model_id", "probability", "predicted")
+    answers = workspace.table("live/request_scores")
+
+    def with_scores(questions: DataFrame) -> DataFrame:
+        asked = questions.select("customer_id").distinct()
+        if len(few := asked.take(MAX_LISTED_IDS + 1)) <= MAX_LISTED_IDS:
+            relevant = known.where(one_of("customer_id", (row.customer_id for row in few)))
+        elif fits_broadcast(asked):
+            relevant = keep_keys(known, asked, broadcast=True)
+        else:
+            return lookup_join(questions, known, "customer_id")
+        return questions.join(relevant.hint("broadcast"), "customer_id", "left")
+
+    def answer(questions: DataFrame, batch: Batch) -> None:
+        with cached(questions):
+            found = (*questions.columns, "model_id IS NOT NULL AS is_found", *known.columns[1:])
+            answers.append(with_scores(questions).selectExpr(*found), batch)
+
+    needed = requests.select("request_id", "requested_at", "customer_id")
+    run_stream(needed, f"{answers.path}/_stream", answer, every=every)
+    return answers
 
 
 def _first_arrivals(events: DataFrame) -> DataFrame:

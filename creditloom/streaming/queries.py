@@ -13,7 +13,7 @@ from creditloom.sources.schemas import APPLICATIONS, REPAYMENTS, SIGNALS, TOPICS
 from creditloom.sources.streams import replay_input, stream_input
 from creditloom.sources.workspace import Workspace
 from creditloom.streaming import jobs
-from creditloom.streaming.ingestion import LineSource, consume, ingest
+from creditloom.streaming.ingestion import consume, ingest, line_table
 
 FIRST_STOP = date(2026, 1, 1)
 
@@ -21,7 +21,7 @@ FIRST_STOP = date(2026, 1, 1)
 def ingest_topics_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the three topics into typed lake tables, rejected lines apart, and describe each month folder."""
     workspace = Workspace.scratch(spark)
-    ingest(workspace, line_source(spark, data_dir))
+    ingest(workspace, line_table(data_dir))
     months = month_profile(workspace.lake_events())
     return months.select("topic", "year", "month", "row_count", "distinct_events", "first_ts", "last_ts")
 
@@ -54,7 +54,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_no, delivery in enumerate((lines.where(is_early), lines.where(~is_early), None), start=1):
         if delivery is not None:
             delivery.write.parquet(input_path(inbox, "topic_lines"), mode="append")
-        for topic, stats in ingest(workspace, line_source(spark, inbox)).items():
+        for topic, stats in ingest(workspace, line_table(inbox)).items():
             added = stats.row_count - before.get(topic, 0)
             report.append((run_no, topic, added, stats.row_count, stats.rejected_lines))
             before[topic] = stats.row_count
@@ -96,16 +96,11 @@ def stream_online_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's answer to every request in a stream. A customer is scored once, however often asked for."""
     workspace = Workspace.scratch(spark)
-    scores = workspace.table("scores/champion").replace(champion_batch_scores(spark, data_dir)).read()
+    scores = jobs.store_scores(workspace, champion_batch_scores(spark, data_dir))
     return jobs.answer_score_requests(workspace, stream_input(spark, data_dir, "feature_requests"), scores).read()
 
 
-def line_source(spark: SparkSession, data_dir: str) -> LineSource:
-    """All topics read from the folder's `topic_lines` table."""
-    return lambda _topic: stream_input(spark, data_dir, "topic_lines")
-
-
 def _ingested(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame:
     workspace = Workspace.scratch(spark)
-    consume(workspace, topic, stream_input(spark, data_dir, "topic_lines"))
+    consume(workspace, stream_input(spark, data_dir, "topic_lines"), [topic])
     return workspace.lake(topic).read()

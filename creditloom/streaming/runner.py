@@ -49,17 +49,8 @@ def run_stream(
         query.stop()
 
 
-def stream_into(
-    table: Table,
-    rows: DataFrame,
-    output_mode: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda batch_rows: batch_rows,
-    every: str | None = None,
-) -> Table:
-    """Keep `table` equal to a stream's result: 'append' adds rows, 'update' upserts and 'complete' replaces.
-
-    `finish` is applied to each micro-batch, as to an ordinary DataFrame.
-    """
+def stream_into(table: Table, rows: DataFrame, output_mode: str, every: str | None = None) -> Table:
+    """Keep `table` equal to a stream's result: 'append' adds rows, 'update' upserts and 'complete' replaces."""
     store = {"append": table.append, "update": table.upsert, "complete": table.replace}[output_mode]
 
     def write(batch_rows: DataFrame, batch: Batch) -> None:
@@ -67,7 +58,7 @@ def stream_into(
             # The table needs nothing, but the stream's state is only saved if the batch is computed.
             batch_rows.write.format("noop").mode("append").save()
         else:
-            store(finish(batch_rows), batch)
+            store(batch_rows, batch)
 
     run_stream(rows, f"{table.path}/_stream", write, output_mode, every)
     return table

@@ -11,12 +11,15 @@ from creditloom.preparation.prepared import Prepared, balance_and_scale, prepare
 from creditloom.preparation.queries import model_matrix, workspace_with_master
 from creditloom.preparation.scaling import fit_scales, with_scaled
 from creditloom.preparation.splits import TEST, TRAIN, split_mart_by_time
+from creditloom.registry.store import Registry
 from creditloom.scoring.linear import INTERCEPT
 from creditloom.session import small_frame
+from creditloom.sources.inputs import read_input
 from creditloom.sources.workspace import Workspace
 from creditloom.training.boosting import fit_boosted_trees
 from creditloom.training.experiment import COMPARISON, TrainingRun, explain_sample
 from creditloom.training.logistic import fit_logistic
+from creditloom.training.retraining import retrain_all
 from creditloom.warehouse.queries import mart_portfolio
 
 SCORES = ("customer_id", LABEL, "split", "probability", "predicted")
@@ -85,5 +88,13 @@ def train_delinquency_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return TrainingRun(workspace).train().results().select(*COMPARISON)
 
 
+def retrain_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain every name in a copy of the registry on those of its features that are present, as challengers."""
+    workspace = workspace_with_master(spark, data_dir)
+    cards, weights = (read_input(spark, data_dir, name) for name in ("model_cards", "model_weights"))
+    Registry(workspace).start_from(cards, weights=weights)
+    return retrain_all(workspace)
+
+
 def _new_run(spark: SparkSession, data_dir: str) -> tuple[TrainingRun, Prepared]:
     return TrainingRun(Workspace.scratch(spark)), balance_and_scale(complete_rows(model_matrix(spark, data_dir)))

@@ -25,10 +25,13 @@ def test_a_working_day(run, workspace, tiny_data):
 
     customer = workspace.mart().read().first().customer_id
     assert len(json.loads(run("lookup", root, customer, "--groups", "acquisition_features"))) == 7
+    run("publish", root)
+    assert len(run("fetch", root, customer, "nobody").splitlines()) == 3
 
     run("adopt", root, tiny_data)
     run("promote", root, "delinquency_scorer_v3")
     assert "delinquency_scorer_v3" in run("score", root)
+    assert "expected_loss" in run("watchlist", root)
     assert "low_cash_flow" in run("stream", root, "alerts", tiny_data)
 
 

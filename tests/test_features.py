@@ -1,8 +1,14 @@
+from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
 from creditloom.features import queries
+from creditloom.features.history import features_as_requested, known_signals
+from creditloom.features.keyed import KeyedFeatures
 from creditloom.features.store import MASTER, FeatureStore, for_customers
 from creditloom.session import materialize
 from creditloom.sources.workspace import Workspace
@@ -81,3 +87,32 @@ def test_estimated_quartiles_are_values_of_nearly_the_right_rank(spark, dirty_da
             assert np.isclose(values, estimate, rtol=1e-12).any()
             assert (values < estimate - 1e-9).sum() <= (share + 0.001) * len(values) + 1
             assert (values <= estimate + 1e-9).sum() >= (share - 0.001) * len(values) - 1
+
+
+def test_a_request_sees_the_signals_that_had_arrived_the_day_before(spark):
+    balances = {"unlogged": 100.0, "late": 300.0}
+    signals = [signal(event_id=name, avg_monthly_balance=balance) for name, balance in balances.items()]
+    arrivals = [{"event_id": "late", "arrived_at": at} for at in (None, datetime(2025, 3, 5), datetime(2025, 4, 1))]
+    logged = input_frame(spark, "signal_arrivals", arrivals)
+    known = known_signals(input_frame(spark, "behavioral_signals", signals * 2), logged)
+    requests = [{"requested_at": datetime(2025, 3, day, 23), "customer_id": "c1"} for day in (1, 5, 6)]
+    served = features_as_requested(input_frame(spark, "feature_requests", requests), known)
+    assert served.orderBy("requested_at").select("signal_rows", "avg_balance").collect() == [(0, 0), (1, 100), (2, 200)]
+
+
+def test_a_keyed_lookup_reads_only_the_parts_of_its_ids(spark, small_data):
+    store = queries.new_store(spark, small_data)
+    published = KeyedFeatures(store.workspace).publish().read().collect()
+    offline = by_key(store.offline().where("customer_id IS NOT NULL"))
+    assert len(published) == 3 * len(offline)
+    for row in published:
+        assert row.feature_values == [offline[row.customer_id][name] for name in row.feature_names]
+
+    wanted = published[0]
+    assert sum(row.store_part == wanted.store_part for row in published) < len(published) / 4
+    for file in Path(urlparse(store.workspace.path("features/keyed")).path).rglob("*.parquet"):
+        if file.parent.name != f"store_part={wanted.store_part}":
+            file.write_text("deliberately corrupted, so that reading it fails")
+    reopened = KeyedFeatures(Workspace(spark.newSession(), store.workspace.root))
+    assert reopened.lookup([wanted.feature_group], [wanted.customer_id, None]).collect() == [wanted]
+    assert reopened.lookup([wanted.feature_group], []).isEmpty()

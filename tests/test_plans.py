@@ -3,8 +3,9 @@ import pytest
 from creditloom.features.store import FeatureStore
 from creditloom.plans import full_run, layers, queries
 from creditloom.registry.store import Registry
+from creditloom.sources.files import DocumentFolder
 from creditloom.sources.inputs import read_events, read_input
-from creditloom.streaming.queries import line_source
+from creditloom.streaming.ingestion import line_table
 from creditloom.training.experiment import TREE_MODEL, TrainingRun
 from creditloom.training.sapling import BoostingSettings
 from creditloom.warehouse.queries import mart_portfolio
@@ -19,7 +20,7 @@ def test_a_closed_gate_publishes_nothing(spark, workspace, dirty_data):
 
 
 def test_a_closed_gate_stops_training(spark, workspace, tiny_data):
-    stages = full_run.run_all(workspace, line_source(spark, tiny_data), TrainingRun(workspace)).collect()
+    stages = full_run.run_all(workspace, line_table(tiny_data), TrainingRun(workspace)).collect()
     assert [stage.status for stage in stages] == ["done"] * 3 + ["failed"] + ["skipped"] * 3
     assert stages[3].produced < 25 and stages[4].produced is None
     assert Registry(workspace).cards().isEmpty()
@@ -38,24 +39,36 @@ def test_training_adds_one_card_and_changes_only_its_names_champion(spark, tiny_
         assert cards[model_id]["status"] == ("archived" if is_replaced else card["status"])
 
 
-def test_a_stopped_run_resumes_and_registers_one_model(spark, workspace, small_data, monkeypatch):
+def test_a_run_resumes_after_every_stage_and_registers_one_model(spark, workspace, small_data, monkeypatch):
     run = TrainingRun(workspace, "nightly", tree_settings=BoostingSettings(max_trees=12))
     registry, cards = Registry(workspace), read_input(spark, small_data, "model_cards")
 
     def start():
         full_run.load_history(workspace, read_events(spark, small_data))
         registry.start_from(cards)
-        return by_key(full_run.run_all(workspace, line_source(spark, small_data), run), "stage")
+        return by_key(full_run.run_all(workspace, line_table(small_data), run), "stage")
 
     def register_and_die(finished: TrainingRun):
         layers.register_run(finished)
         raise KeyboardInterrupt
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(full_run, "register_run", register_and_die)
-        start()
+    noted, create = [], DocumentFolder.create
+
+    def note_and_die(folder: DocumentFolder, name: str, document: dict):
+        create(folder, name, document)
+        if "produced" in document:
+            noted.append(name)
+            raise KeyboardInterrupt
+
+    after_a_stage = (DocumentFolder, "create", note_and_die)
+    inside_the_last = (full_run, "register_run", register_and_die)
+    for stop in [after_a_stage] * 6 + [inside_the_last, after_a_stage]:
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(*stop)
+            start()
     stages = start()
 
+    assert noted == list(stages) and len(noted) == 7
     assert {stage["status"] for stage in stages.values()} == {"done"} and start() == stages
     assert (stages["validation"]["produced"], stages["training"]["produced"]) == (25, 2)
     assert stages["registration"]["produced"] == cards.count() + 1

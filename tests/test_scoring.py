@@ -1,4 +1,5 @@
 import math
+from datetime import datetime
 from itertools import combinations, product
 
 import numpy as np
@@ -6,11 +7,26 @@ import pytest
 
 from creditloom.features.groups import BEHAVIORAL
 from creditloom.preparation.matrix import MODEL_FEATURES
+from creditloom.preparation.scaling import Scale
 from creditloom.scoring import importance, queries, shapley
+from creditloom.scoring.backtest import backtest_by_quarter
 from creditloom.scoring.comparison import swap_sets
 from creditloom.scoring.forest import Forest, Node
+from creditloom.scoring.linear import LinearModel
 from creditloom.session import small_frame
-from tests.support import by_key, connect, defined_records, pairwise_auc, records, sql_records
+from tests.support import (
+    application,
+    by_key,
+    connect,
+    defined_records,
+    events_of,
+    input_frame,
+    pairwise_auc,
+    records,
+    repayment,
+    signal,
+    sql_records,
+)
 
 NAMES = ["a", "b", "unused"]
 ROWS = "customer_id string, is_delinquent int, features array<double>"
@@ -122,3 +138,50 @@ def test_shuffling_an_unused_feature_costs_nothing(spark, monkeypatch):
 
 def test_without_challengers_nothing_is_swapped(spark):
     assert swap_sets(small_frame(spark, [("c1", 1, [9, 0, 0])], ROWS), Forest(NODES, NAMES), {}).collect() == []
+
+
+def test_linear_contributions_by_hand(spark):
+    model = LinearModel(-1.0, {Scale("credit_band", 3.0, 2.0): -0.5, Scale("income_k", 1.0, 4.0): 2.0})
+    explained = model.explain(small_frame(spark, [("c1", 0, [5.0] * len(MODEL_FEATURES))], ROWS))
+    assert explained.collect() == [("c1", "credit_band", 5, -0.5, 0.5), ("c1", "income_k", 5, 2, 0.5)]
+
+
+def test_the_watchlist_follows_from_scores_flags_and_attributions(spark, dirty_data):
+    connection = connect(dirty_data)
+    mart = {row["customer_id"]: row for row in defined_records(connection, "mart_portfolio")}
+    flags = {row["customer_id"]: row for row in defined_records(connection, "early_warning_flags")}
+    scores = by_key(queries.champion_batch_scores(spark, dirty_data))
+    signals = by_key(queries.early_warning_signal_ranking(spark, dirty_data), "feature")
+    pushes = {row[:2]: round(row.contribution, 6) for row in queries.tree_attribution(spark, dirty_data).collect()}
+
+    listed = queries.early_warning_watchlist(spark, dirty_data).orderBy("watch_rank").collect()
+    warned = {name for name, row in scores.items() if row["predicted"] or name in flags}
+    at_risk = {name for name in warned if not mart[name]["is_delinquent"]}
+    assert {row.customer_id for row in listed} == at_risk and listed[-1].watch_rank == len(listed) == len(at_risk)
+    order = [(row.expected_loss is None, -round(row.expected_loss or 0, 6), row.customer_id) for row in listed]
+    assert order == sorted(order)
+    for name, _, _, probability, low_cash_flow, _, loss, reasons in listed:
+        amount = mart[name]["loan_amount"]
+        assert probability == scores[name]["probability"]
+        assert loss == (amount and pytest.approx(probability * 0.4 * amount))
+        assert low_cash_flow == (name in flags and flags[name]["low_cash_flow"])
+        assert reasons == [own for push, own in sorted((-pushes[name, own], own) for own in signals) if push < 0]
+
+
+def test_a_backtest_scores_on_what_was_known_as_the_quarter_began(spark):
+    fork = Node(1, 0, 0, False, "avg_cash_flow_ratio", 0.9, 2, 3, 3, 0.0, 1.0, 2.0)
+    wary = Forest([fork, Node.leaf(2, 0, 1, 1.0, 1.0), Node.leaf(3, 0, 1, -1.0, 1.0)])
+    april, july = datetime(2025, 4, 1), datetime(2025, 7, 1)
+    events = events_of(
+        spark,
+        [application(customer_id=name) for name in ("seen", "unseen", "calm")]
+        + [application(customer_id="new", ts=april)],
+        [repayment(customer_id=name, ts=april, days_past_due=31) for name in ("seen", "new")] * 2
+        + [repayment(ts=july)],
+        [signal(event_id=name, customer_id=name, cash_flow_ratio=0.5) for name in ("seen", "unseen")],
+    )
+    arrivals = input_frame(spark, "signal_arrivals", [{"event_id": "unseen", "arrived_at": april}])
+    assert sorted(backtest_by_quarter(events, arrivals, "m", wary).collect()) == [
+        ("2025-Q2", "m", 3, 1, 1, 1, 1, 1, 1),
+        ("2025-Q3", "m", 2, 0, 1, 0, 0, 0, None),
+    ]

@@ -1,19 +1,19 @@
 from contextlib import contextmanager
 from datetime import datetime
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.operators import joins
 from creditloom.session import small_frame
+from creditloom.sources import tails
 from creditloom.sources.inputs import Events, read_events
-from creditloom.sources.schemas import REPAYMENTS
-from creditloom.sources.streams import replay_input, stream_input, topic_files
+from creditloom.sources.schemas import REPAYMENTS, TOPICS
+from creditloom.sources.streams import replay_input, stream_input
 from creditloom.sources.table import Table
-from creditloom.streaming import jobs
-from creditloom.streaming.ingestion import ingest
-from creditloom.streaming.queries import line_source
+from creditloom.streaming import ingestion, jobs
+from creditloom.streaming.ingestion import follow_files, ingest, line_table, topic_files
 from creditloom.streaming.runner import STATE_ON_DISK
 from creditloom.warehouse.tables import mart_portfolio
 from tests.support import (
@@ -36,6 +36,19 @@ def few_partitions(spark):
         yield
 
 
+@pytest.fixture
+def rows_read(monkeypatch) -> list[int]:
+    """The rows that each finished stream has read from its source."""
+    counts, stop = [], StreamingQuery.stop
+
+    def count_and_stop(query):
+        counts.append(sum(progress.numInputRows for progress in query.recentProgress))
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", count_and_stop)
+    return counts
+
+
 @contextmanager
 def stopped(method: str, table_name: str, after_write: bool):
     """Expect the stream inside to die just before or just after it writes to a table."""
@@ -47,13 +60,14 @@ def stopped(method: str, table_name: str, after_write: bool):
         if table_name in table.path:
             raise OSError("the machine is gone")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="the machine is gone"):
+    death = pytest.raises((StreamingQueryException, OSError), match="the machine is gone")
+    with pytest.MonkeyPatch.context() as patch, death:
         patch.setattr(Table, method, dying_write)
         yield
 
 
 def test_topic_files_land_once_although_a_batch_is_cut_off(spark, workspace, tmp_path, caplog):
-    source = partial(topic_files, spark, str(tmp_path))
+    source = topic_files(str(tmp_path))
     line = json_line(repayment())
     # The blank and the corrupt line are made up for the test.
     (tmp_path / "repayments.jsonl").write_text(f"{line}\n\nnot json\n{line}\n")
@@ -69,10 +83,37 @@ def test_topic_files_land_once_although_a_batch_is_cut_off(spark, workspace, tmp
     assert [ingest(workspace, source)["repayments"].row_count for _ in range(2)] == [3, 3]
 
 
-def test_lines_that_lie_in_topic_folders_keep_their_topic(spark, workspace, tmp_path):
-    lines = input_frame(spark, "topic_lines", topic_lines("repayments", [json_line(repayment())]))
-    lines.write.partitionBy("topic").parquet(str(tmp_path / "topic_lines.parquet"))
-    assert ingest(workspace, line_source(spark, tmp_path), [REPAYMENTS])["repayments"].row_count == 1
+def test_a_growing_topic_file_is_followed_line_by_line(workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(tails, "TASK_BYTES", 700)
+    monkeypatch.setattr(ingestion, "MAX_BATCH_BYTES", 2000)
+    paid = (repayment(loan_id=f"l{number}") for number in range(12))
+    lines = [json_line(event).replace(",", ",\r").replace("c1", "cé") for event in paid]
+    content = "".join(f"{line}\n" for line in lines).encode()
+    size, file = len(lines[0].encode()) + 1, tmp_path / "topic files" / "repayments.jsonl"
+    file.parent.mkdir()
+
+    def loans_after_growing_to(length: int) -> list[str]:
+        file.write_bytes(content[:length])
+        follow_files(workspace, str(file.parent), REPAYMENTS)
+        return [row.loan_id for row in workspace.lake(REPAYMENTS).read().orderBy("line_id").collect()]
+
+    assert loans_after_growing_to(3 * size - 1) == ["l0", "l1"]
+    with stopped("append", "lake", after_write=False):
+        loans_after_growing_to(4 * size)
+    assert loans_after_growing_to(len(content)) == [f"l{number}" for number in range(12)]
+    assert workspace.rejected_lines(REPAYMENTS).read().isEmpty()
+    with pytest.raises(ValueError, match="have been read"):
+        loans_after_growing_to(size)
+
+
+@pytest.mark.parametrize("folders", [[], ["topic"]], ids=["mixed files", "topic folders"])
+def test_each_line_is_read_once(spark, workspace, tmp_path, rows_read, folders):
+    events = zip(TOPICS, (application(), repayment(), signal()), strict=True)
+    lines = [line for topic, event in events for line in topic_lines(topic.name, [json_line(event)] * 2)]
+    input_frame(spark, "topic_lines", lines).write.partitionBy(folders).parquet(str(tmp_path / "topic_lines.parquet"))
+    assert [table.row_count for table in ingest(workspace, line_table(tmp_path)).values()] == [2, 2, 2]
+    assert ingest(workspace, line_table(tmp_path), [REPAYMENTS])["repayments"].row_count == 2
+    assert sum(rows_read) == 6
 
 
 def test_the_streamed_mart_equals_the_batch_mart_across_restarts(spark, workspace, tmp_path):
@@ -110,9 +151,25 @@ def test_replays_and_late_repayments_after_a_restart(spark, workspace, tmp_path)
     assert first.collect() == [("c1", january["event_id"], None, january["ts"], 31, 70, june["ts"])]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["large batch", "small batch"])
-def test_a_request_is_answered_once(spark, workspace, tmp_path, monkeypatch, broadcast_bytes):
+def test_alerts_and_online_features_survive_a_restart(spark, workspace, tmp_path):
+    signals = stream_input(spark, tmp_path, "behavioral_signals")
+    deliver(spark, tmp_path, "behavioral_signals", [signal(cash_flow_ratio=0.5), signal(cash_flow_ratio=1.0)])
+    with stopped("append", "alerts", after_write=True):
+        jobs.raise_alerts(workspace, signals)
+    with stopped("upsert", "online_store", after_write=False):
+        jobs.maintain_online_store(workspace, signals)
+    deliver(spark, tmp_path, "behavioral_signals", [signal(cash_flow_ratio=3.0, balance_volatility=20_000.0)])
+
+    alerts = jobs.raise_alerts(workspace, signals).read().select("cash_flow_ratio", "low_cash_flow", "volatility_spike")
+    assert sorted(alerts.collect()) == [(0.5, True, False), (3.0, False, True)]
+    served = jobs.maintain_online_store(workspace, signals).read()
+    assert served.select("signal_rows", "avg_cash_flow_ratio", "avg_balance_volatility").collect() == [(3, 1.5, 8000)]
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "listed"), [(0, 0), (10**6, 0), (0, 9)], ids=["large", "medium", "small"])
+def test_a_request_is_answered_once(spark, workspace, tmp_path, monkeypatch, rows_read, broadcast_bytes, listed):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(jobs, "MAX_LISTED_IDS", listed)
     schema = "customer_id string, model_id string, probability double, predicted int"
     scores = small_frame(spark, [("c1", "m", 0.8, 1)], schema)
     requests = stream_input(spark, tmp_path, "feature_requests")
@@ -123,6 +180,7 @@ def test_a_request_is_answered_once(spark, workspace, tmp_path, monkeypatch, bro
     answers = jobs.answer_score_requests(workspace, requests, scores).read()
     found = answers.select("request_id", "is_found", "predicted").collect()
     assert sorted(found) == [(1, True, 1), (2, False, None), (3, False, None)]
+    assert rows_read[-1] == 3
 
 
 def test_a_replay_comes_in_several_batches(spark, workspace, tiny_data):

@@ -17,7 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 # A character of a word belongs to the first of these classes that has it. Two more hold the rest and white space.
 CHARACTER_CLASSES = {
-    "lower": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
+    "lower": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
     "upper": r"\p{L}",
     "digit": r"\p{N}",
     "symbol": f"[{SYMBOLS}]",
@@ -48,10 +48,11 @@ class QualityRules:
 
 def common_words(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[str, list[str]]:
     """Per non-null `lang`, the words that most of its documents hold, and at least `min_documents` of them."""
-    held = docs.where("lang IS NOT NULL").selectExpr("lang", f"explode(array_distinct({matches('text', WORD)})) AS word")
-    counts = held.groupBy("lang", "word").count().where(f"count >= {rules.min_documents}")
-    ranked = counts.selectExpr("lang", "row_number() OVER (PARTITION BY lang ORDER BY count DESC, word) AS place", "word")
-    best = ranked.where(f"place <= {rules.common_words}")
+    words = r"split(regexp_replace(text, '[\t-\r]', ' '), ' ')"
+    held = docs.where("lang IS NOT NULL").selectExpr("lang", f"explode(array_distinct({words})) AS word")
+    counts = held.where("word <> ''").groupBy("lang", "word").count().where(f"count >= {rules.min_documents}")
+    place = "row_number() OVER (PARTITION BY lang ORDER BY count DESC, word) AS place"
+    best = counts.selectExpr("lang", place, "word").where(f"place <= {rules.common_words}")
     found: dict[str, list[str]] = {}
     for lang, _, word in sorted(collect_bounded(best, MAX_LANGUAGES * rules.common_words, "common words")):
         found.setdefault(lang, []).append(word)
@@ -84,8 +85,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
             word_distance=_distance("word_counts", "n_words", "word_shares"),
         ),
     )
+    word_bins = rules.common_words + 1
     odd_chars = _beyond("char_distance", rules.max_char_distance, rules.char_noise * N_CLASSES, "n_chars")
-    odd_words = _beyond("word_distance", rules.max_word_distance, rules.word_noise * (rules.common_words + 1), "n_words")
+    odd_words = _beyond("word_distance", rules.max_word_distance, rules.word_noise * word_bins, "n_words")
     return measured.selectExpr(
         "doc_id",
         *BASE_COUNTS,
@@ -107,14 +109,16 @@ def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFram
 
 def _profile(vocabularies: dict[str, list[str]], bins: int) -> str:
     """All counts of one `text`. The last bin of `word_counts` holds the words that are not common."""
-    # Each class is counted by taking it out, so only the first has the whole text to read.
-    remains, class_counts, rest = {}, {}, "joined"
+    # Each class is counted by taking it out. Most letters go first, without a look at Unicode's tables.
+    remains, class_counts = {"unusual": "regexp_replace(joined, '[a-z]+', '')"}, {}
+    before, rest = "joined", "unusual"
     for name, pattern in CHARACTER_CLASSES.items():
         remains[f"without_{name}"] = f"regexp_replace({rest}, {literal(pattern + '+')}, '')"
-        class_counts[name] = f"length({rest}) - length(without_{name})"
-        rest = f"without_{name}"
+        class_counts[name] = f"length({before}) - length(without_{name})"
+        before = rest = f"without_{name}"
 
-    lists = f"CAST({literal([words + [''] * (bins - len(words)) for words in vocabularies.values()])} AS array<array<string>>)"
+    padded = [words + [""] * (bins - len(words)) for words in vocabularies.values()]
+    lists = f"CAST({literal(padded)} AS array<array<string>>)"
     any_common = sorted({word for words in vocabularies.values() for word in words})
     return let(
         record(
@@ -122,7 +126,7 @@ def _profile(vocabularies: dict[str, list[str]], bins: int) -> str:
             word_chars="bigint(length(joined))",
             n_symbols=f"bigint({class_counts['symbol']})",
             n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
-            n_repeat_words=f"bigint(IF(size(words) < 3, 0, {_repeated_words()}))",
+            n_repeat_words=f"bigint({_repeated_words()})",
             n_chars="length(text)",
             char_counts=f"array({', '.join(class_counts.values())}, length({rest}), length(text) - length(joined))",
             reference_lang=f"get(CAST({literal(list(vocabularies))} AS array<string>), nearest)",
@@ -141,11 +145,18 @@ def _profile(vocabularies: dict[str, list[str]], bins: int) -> str:
 
 
 def _repeated_words() -> str:
-    """How many of `words` lie in a 3-word window that occurs twice. Sorting puts equal windows side by side."""
+    """How many of `words` lie in a 3-word window that occurs twice. Sorting puts equal windows side by side.
+
+    All windows are sorted as numbers, a hash above their start. Only those that share a hash are sorted as text.
+    """
+    twin = "shiftright(key ^ get(keys, i {} 1), 32) = 0".format
     return let(
         "size(array_distinct(flatten(transform(starts, start -> array(start, start + 1, start + 2)))))",
-        placed="""sort_array(transform(
-            sequence(0, size(words) - 3), i -> concat_ws(' ', words[i], words[i + 1], words[i + 2], string(i))))""",
+        codes="transform(words, word -> crc32(word))",
+        keys="""sort_array(transform(slice(codes, 3, size(codes)),
+            (third, i) -> shiftleft(1000003 * codes[i] + 8191 * codes[i + 1] + third, 32) | i))""",
+        suspects=f"transform(filter(keys, (key, i) -> {twin('-')} OR {twin('+')}), key -> int(key & {2**31 - 1}))",
+        placed="sort_array(transform(suspects, i -> concat_ws(' ', words[i], words[i + 1], words[i + 2], string(i))))",
         windows="transform(placed, entry -> substring_index(entry, ' ', 3))",
         repeated="filter(placed, (entry, i) -> windows[i] = get(windows, i - 1) OR windows[i] = get(windows, i + 1))",
         starts="transform(repeated, entry -> int(substring_index(entry, ' ', -1)))",

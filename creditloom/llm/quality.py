@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions import columns, literal, one_of
-from creditloom.llm.corpus import let, matches, record
+from creditloom.llm.corpus import let, record
 from creditloom.session import collect_bounded, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+# All matches of WORD in `text`. Java splits at a single character without running a regular expression.
+WORDS = r"array_remove(split(regexp_replace(text, '[\t-\r]', ' '), ' '), '')"
 SYMBOLS = "#*$%&|<>"
 # A character of a word belongs to the first of these classes that has it. Two more hold the rest and white space.
 CHARACTER_CLASSES = {
@@ -48,9 +50,8 @@ class QualityRules:
 
 def common_words(docs: DataFrame, rules: QualityRules = QualityRules()) -> dict[str, list[str]]:
     """Per non-null `lang`, the words that most of its documents hold, and at least `min_documents` of them."""
-    words = r"split(regexp_replace(text, '[\t-\r]', ' '), ' ')"
-    held = docs.where("lang IS NOT NULL").selectExpr("lang", f"explode(array_distinct({words})) AS word")
-    counts = held.where("word <> ''").groupBy("lang", "word").count().where(f"count >= {rules.min_documents}")
+    held = docs.where("lang IS NOT NULL").selectExpr("lang", f"explode(array_distinct({WORDS})) AS word")
+    counts = held.groupBy("lang", "word").count().where(f"count >= {rules.min_documents}")
     place = "row_number() OVER (PARTITION BY lang ORDER BY count DESC, word) AS place"
     best = counts.selectExpr("lang", place, "word").where(f"place <= {rules.common_words}")
     found: dict[str, list[str]] = {}
@@ -132,7 +133,7 @@ def _profile(vocabularies: dict[str, list[str]], bins: int) -> str:
             reference_lang=f"get(CAST({literal(list(vocabularies))} AS array<string>), nearest)",
             word_counts="array_append(counts, aggregate(counts, size(words), (others, count) -> others - count))",
         ),
-        words=matches("text", WORD),
+        words=WORDS,
         lines=rf"filter(split(text, '\n'), line -> line RLIKE {literal(WORD)})",
         joined="concat_ws('', words)",
         **remains,
@@ -149,13 +150,13 @@ def _repeated_words() -> str:
 
     All windows are sorted as numbers, a hash above their start. Only those that share a hash are sorted as text.
     """
-    twin = "shiftright(key ^ get(keys, i {} 1), 32) = 0".format
     return let(
         "size(array_distinct(flatten(transform(starts, start -> array(start, start + 1, start + 2)))))",
-        codes="transform(words, word -> crc32(word))",
-        keys="""sort_array(transform(slice(codes, 3, size(codes)),
-            (third, i) -> shiftleft(1000003 * codes[i] + 8191 * codes[i + 1] + third, 32) | i))""",
-        suspects=f"transform(filter(keys, (key, i) -> {twin('-')} OR {twin('+')}), key -> int(key & {2**31 - 1}))",
+        keys="""sort_array(transform(slice(words, 3, size(words)),
+            (third, i) -> shiftleft(xxhash64(words[i], words[i + 1], third), 32) | i))""",
+        twins="filter(sequence(0, size(keys)), i -> shiftright(get(keys, i) ^ get(keys, i + 1), 32) = 0)",
+        twin_keys="array_union(transform(twins, i -> keys[i]), transform(twins, i -> keys[i + 1]))",
+        suspects=f"transform(twin_keys, key -> int(key & {2**31 - 1}))",
         placed="sort_array(transform(suspects, i -> concat_ws(' ', words[i], words[i + 1], words[i + 2], string(i))))",
         windows="transform(placed, entry -> substring_index(entry, ' ', 3))",
         repeated="filter(placed, (entry, i) -> windows[i] = get(windows, i - 1) OR windows[i] = get(windows, i + 1))",

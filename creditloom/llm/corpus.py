@@ -47,10 +47,11 @@ def let(result: str, **values: str) -> str:
     """`result`, in which each of `values` is computed once and known by its name, also to the later ones.
 
     Spark may inline a column into a lambda and so compute it again for every element; it never does that
-    to a lambda's own argument.
+    to a lambda's own argument. `element_at` remembers its type, whereas `[0]` works it out for every row, at
+    a cost that doubles with each level of nesting.
     """
     for name, value in reversed(values.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
+        result = f"element_at(transform(array({value}), {name} -> {result}), 1)"
     return result
 
 

@@ -16,7 +16,8 @@ CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens bigint"
 class TokenCountCache:
     """The stored counts in `folder`, by tokenizer version and SHA-256 of the normalised text.
 
-    New counts are appended atomically, so a run that fails leaves the cache as it was.
+    New counts are appended atomically, so a run that fails leaves the cache as it was. Runs that overlap
+    may each append the same count; it is looked up once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -38,7 +39,8 @@ class TokenCountCache:
             missed = suspects.join(misses, "digest", "left_semi")
             version = F.lit(tokenizer.version).alias("tokenizer")
             self.table.append(missed.select(version, "digest", tokenizer.count("content").alias("n_tokens")))
-        return lookup_join(digests, self._counts(tokenizer), "digest").select("doc_id", "n_bytes", "n_tokens")
+        counts = self._counts(tokenizer).distinct()
+        return lookup_join(digests, counts, "digest").select("doc_id", "n_bytes", "n_tokens")
 
     def _counts(self, tokenizer: Tokenizer) -> DataFrame:
         return self.table.read().where(F.col("tokenizer") == tokenizer.version).drop("tokenizer")

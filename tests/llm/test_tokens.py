@@ -61,6 +61,19 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, tokenize
     assert sorted(cache.count(later, Tokenizer(tokenizer_path(FILES[1]))).collect()) == [(0, 1, 1), (1, 5, 3)]
 
 
+def test_overlapping_runs_that_store_the_same_miss_repeat_no_row(spark, tmp_path, tokenizer, monkeypatch):
+    docs = documents(spark, ["a b", "c"])
+    slow, fast = (TokenCountCache(spark, str(tmp_path)) for _ in range(2))
+    append = slow.table.append
+
+    def append_after_the_other_run(counts):
+        fast.count(docs, tokenizer)
+        append(counts)
+
+    monkeypatch.setattr(slow.table, "append", append_after_the_other_run)
+    assert sorted(slow.count(docs, tokenizer).collect()) == [(0, 3, 2), (1, 1, 1)]
+
+
 def test_no_documents_leave_the_cache_alone(spark, tmp_path, tokenizer):
     cache = TokenCountCache(spark, str(tmp_path))
     assert cache.count(documents(spark, []), tokenizer).isEmpty() and cache.table.version == -1

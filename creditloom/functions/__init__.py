@@ -4,6 +4,7 @@ Each takes and returns Spark SQL text. A rule therefore reads like the SQL an an
 runs in the JVM, and a wide projection reaches Spark in one call rather than one per operator.
 """
 
+from creditloom.functions.aggregates import merged_over, subtotals
 from creditloom.functions.dates import iso_date, month_label, month_text, quarter_label, year_text
 from creditloom.functions.draws import SEED, random_index, random_ticket, random_unit
 from creditloom.functions.numbers import above, at_least, below, percent, rounded
@@ -18,6 +19,7 @@ __all__ = [
     "iso_date",
     "literal",
     "lookup",
+    "merged_over",
     "month_label",
     "month_text",
     "names_where",
@@ -29,5 +31,6 @@ __all__ = [
     "random_unit",
     "rounded",
     "rows_of",
+    "subtotals",
     "year_text",
 ]

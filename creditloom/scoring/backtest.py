Shuffle quarterly subtotals in champion_backtest

Symptom: champion_backtest shuffled 3.76 times its input, and more with every quarter of history.
Evidence: Events were copied into each later quarter before they were aggregated (168 of 378 MB), and repayments were deduplicated with loan ids and rows that no snapshot needs (87 MB).
Fix: Shuffle only what a snapshot needs. The mart takes subtotals per customer and quarter and carries them forward in a short window; scores are spread over the quarters last.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 596 -> 657 s, shuffle 3.90 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 336 -> 219 MB; at 6 GB of input CPU 2544 -> 2026 s, shuffle 23.75 -> 15.28 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 7.19 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 520 -> 337 MB; with hot keys, at 1 GB of input CPU 718 -> 637 s, shuffle 3.75 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 336 -> 219 MB.

@@ -19,26 +19,36 @@ QUARTER = quarter_label("ts")
 def backtest_by_quarter(events: Events, signal_arrivals: DataFrame, model_id: str, forest: Forest) -> DataFrame:
     """Per quarter with repayments: the customers who were good as it began, those warned, and those who turned late.
 
-    Each event counts once, from the quarter after it became known. A customer enters once per quarter, under
-    the quarter's label followed by their id, so one aggregation of each topic makes all the snapshots.
+    Each event counts once, from the quarter after it became known. A customer is scored once for each quarter
+    that brought news of them, and the score stands until the next, so no event is shuffled once per quarter.
     """
     with_repayments = events.repayments.selectExpr(QUARTER).distinct()
     quarters = sorted(label for (label,) in collect_bounded(with_repayments, MAX_QUARTERS, "quarters"))
+    last = literal(max(quarters, default=None))
 
-    def in_snapshots(rows: DataFrame, known_at: str) -> DataFrame:
-        later = f"explode(filter(CAST({literal(quarters)} AS array<string>), label -> label > known_in)) AS quarter"
+    def in_time(rows: DataFrame, known_at: str) -> DataFrame:
         identified = rows.where("customer_id IS NOT NULL").selectExpr("*", f"{quarter_label(known_at)} AS known_in")
-        return identified.selectExpr("*", later).withColumn("customer_id", F.concat("quarter", "customer_id"))
-
-    snapshots = Events(
-        in_snapshots(events.applications.dropDuplicates(["event_id"]), "ts"),
-        in_snapshots(events.repayments.dropDuplicates(["event_id"]), "ts"),
-        in_snapshots(known_signals(events.signals, signal_arrivals), "known_at"),
+        return identified.where(f"known_in < {last}")
+
+    # The mart only counts loan ids, and no signal is known before its `ts`: both narrow the shuffles by event.
+    repayments = events.repayments.withColumn("loan_id", F.expr("IF(loan_id IS NULL, NULL, '')"))
+    signals = events.signals.where(f"customer_id IS NOT NULL AND (ts IS NULL OR {QUARTER} < {last})")
+    known = Events(
+        in_time(events.applications, "ts").dropDuplicates(["event_id"]),
+        in_time(repayments, "ts").dropDuplicates(["event_id"]),
+        in_time(known_signals(signals, signal_arrivals), "known_at"),
+    )
+    history = mart_portfolio(known, period="known_in")
+    good = as_vectors(matrix_from_mart(history, keep=("known_in", "next_period"))).where(f"{LABEL} = 0")
+    serious = events.repayments.where(SERIOUSLY_LATE)
+    late = serious.groupBy("customer_id").agg(*columns(late_in=f"collect_set({QUARTER})"))
+    outcome = columns(score="round(margin, 6)", label="IF(array_contains(late_in, quarter), 1, 0)")
+    scored = materialize(
+        forest.score(good.join(late, "customer_id", "left"))
+        .selectExpr("*", f"explode(CAST({literal(quarters)} AS array<string>)) AS quarter")
+        .where("quarter > known_in AND (next_period IS NULL OR quarter <= next_period)")
+        .select("predicted", "quarter", *outcome)
     )
-    good = as_vectors(matrix_from_mart(mart_portfolio(snapshots))).where(f"{LABEL} = 0")
-    late = events.repayments.where(SERIOUSLY_LATE).groupBy(*columns(customer_id=f"{QUARTER} || customer_id")).count()
-    outcome = columns(quarter="left(customer_id, 7)", score="round(margin, 6)", label="int(count IS NOT NULL)")
-    scored = materialize(forest.score(good).join(late, "customer_id", "left").select("predicted", *outcome))
 
     counts = {
         "customers": "count(*)",

@@ -5,9 +5,11 @@ of all events thus leaves every map task as a single row, and the three sides me
 that their aggregations have already made.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from creditloom.functions import columns, iso_date, one_of, quarter_label, rounded
+from creditloom.functions import columns, iso_date, merged_over, one_of, quarter_label, rounded, subtotals
 from creditloom.operators.frames import union_all
 from creditloom.sources.inputs import Events
 
@@ -90,9 +92,12 @@ LATENESS = {
 }
 
 
-def dim_customers(applications: DataFrame) -> DataFrame:
-    """One row per customer id; applications without an id form one row, the null customer."""
-    return applications.groupBy("customer_id").agg(*columns(CUSTOMER_PROFILE))
+def dim_customers(applications: DataFrame, period: str | None = None) -> DataFrame:
+    """One row per customer id; applications without an id form one row, the null customer.
+
+    With a `period` column, the profile's `subtotals` per customer and period.
+    """
+    return _per_customer(applications, CUSTOMER_PROFILE, period)
 
 
 def fact_repayments(repayments: DataFrame) -> DataFrame:
@@ -102,15 +107,18 @@ def fact_repayments(repayments: DataFrame) -> DataFrame:
     return repayments.select("customer_id", "loan_id", *dated, *payment, *columns(LATENESS))
 
 
-def mart_portfolio(events: Events, customers: DataFrame | None = None) -> DataFrame:
+def mart_portfolio(events: Events, customers: DataFrame | None = None, period: str | None = None) -> DataFrame:
     """The mart by the portfolio's established convention.
 
     Replayed events count, and a customer's instalment counts and shortfall are counted once for each
     of their behavioural signals. `deduplicated_mart` is free of both effects. Pass the dimension as
     `customers` if it has been computed already.
+
+    If the events have a `period` column, name it to get the history of the identified customers: a row as of
+    the end of each period in which they had events. It stands until the end of `next_period`, null for the last.
     """
-    customers = dim_customers(events.applications) if customers is None else customers
-    return mart_from_totals(_customer_totals(customers, events))
+    customers = dim_customers(events.applications, period) if customers is None else customers
+    return mart_from_totals(_customer_totals(customers, events, period), keep=(period, "next_period") if period else ())
 
 
 def deduplicated_mart(events: Events) -> DataFrame:
@@ -124,14 +132,35 @@ def deduplicated_mart(events: Events) -> DataFrame:
     return mart_from_totals(_customer_totals(dim_customers(distinct.applications), distinct), once_per_signal=False)
 
 
-def _customer_totals(customers: DataFrame, events: Events) -> DataFrame:
-    repaid = events.repayments.select("*", *columns(LATENESS)).groupBy("customer_id").agg(*columns(REPAYMENT_TOTALS))
-    observed = events.signals.groupBy("customer_id").agg(*columns(SIGNAL_TOTALS, signal_rows="count(*)"))
-    return customers.join(repaid, "customer_id", "left").join(observed, "customer_id", "left")
+def _per_customer(rows: DataFrame, totals: dict[str, str], period: str | None) -> DataFrame:
+    if period is None:
+        return rows.groupBy("customer_id").agg(*columns(totals))
+    return rows.groupBy("customer_id", period).agg(*columns(subtotals(totals)))
+
+
+def _customer_totals(customers: DataFrame, events: Events, period: str | None = None) -> DataFrame:
+    signal_totals = SIGNAL_TOTALS | {"signal_rows": "count(*)"}
+    repaid = _per_customer(events.repayments.select("*", *columns(LATENESS)), REPAYMENT_TOTALS, period)
+    observed = _per_customer(events.signals, signal_totals, period)
+    if period is None:
+        return customers.join(repaid, "customer_id", "left").join(observed, "customer_id", "left")
+    totals = CUSTOMER_PROFILE | REPAYMENT_TOTALS | signal_totals
+    return _totals_so_far(union_all([customers, repaid, observed]), totals, period).where("total_applications > 0")
+
+
+def _totals_so_far(parts: DataFrame, totals: dict[str, str], period: str) -> DataFrame:
+    """A customer has one part per topic and period at most, so even a pooled account's window is short."""
+    in_order = f"PARTITION BY customer_id ORDER BY {period}"
+    so_far = merged_over(totals, f"{in_order} ROWS UNBOUNDED PRECEDING")
+    return (
+        parts.where("customer_id IS NOT NULL")
+        .select("customer_id", period, *columns(so_far, next_period=f"lead({period}) OVER ({in_order})"))
+        .where(f"next_period IS DISTINCT FROM {period}")
+    )
 
 
-def mart_from_totals(totals: DataFrame, once_per_signal: bool = True) -> DataFrame:
-    """Turn each customer's profile, repayment totals and signal totals into their mart row."""
+def mart_from_totals(totals: DataFrame, once_per_signal: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn each customer's profile, repayment totals and signal totals into their mart row, with columns to `keep`."""
     times = "greatest(signal_rows, 1)" if once_per_signal else "1"
     delinquent = f"max_dpd > {SERIOUS_DAYS_LATE} OR {one_of('risk_grade', HIGH_RISK_GRADES)}"
     behaviour = {
@@ -152,7 +181,7 @@ def mart_from_totals(totals: DataFrame, once_per_signal: bool = True) -> DataFra
     }
     return (
         totals.selectExpr("*", f"{iso_date('origination_date')} AS originated_on")
-        .select("customer_id", *PROFILE_IN_MART, *columns(behaviour))
+        .select("customer_id", *keep, *PROFILE_IN_MART, *columns(behaviour))
         .select("*", *columns(value))
     )
 

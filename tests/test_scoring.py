@@ -1,6 +1,7 @@
 import math
 from datetime import datetime
 from itertools import combinations, product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from creditloom.features.groups import BEHAVIORAL
 from creditloom.preparation.matrix import MODEL_FEATURES
 from creditloom.preparation.scaling import Scale
-from creditloom.scoring import importance, queries, shapley
+from creditloom.scoring import backtest, importance, queries, shapley
 from creditloom.scoring.backtest import backtest_by_quarter
 from creditloom.scoring.comparison import swap_sets
 from creditloom.scoring.forest import Forest, Node
@@ -22,8 +23,10 @@ from tests.support import (
     events_of,
     input_frame,
     pairwise_auc,
+    plan_of,
     records,
     repayment,
+    session_settings,
     signal,
     sql_records,
 )
@@ -185,3 +188,41 @@ def test_a_backtest_scores_on_what_was_known_as_the_quarter_began(spark):
         ("2025-Q2", "m", 3, 1, 1, 1, 1, 1, 1),
         ("2025-Q3", "m", 2, 0, 1, 0, 0, 0, None),
     ]
+
+
+def warning_from(feature: str, threshold: float) -> Forest:
+    fork = Node(1, 0, 0, False, feature, threshold, 2, 3, 2, 0.0, 1.0, 2.0)
+    return Forest([fork, Node.leaf(2, 0, 1, -1.0, 1.0), Node.leaf(3, 0, 1, 1.0, 1.0)])
+
+
+def test_a_backtest_skips_replays_null_ids_and_unknown_loans_and_spans_quiet_quarters(spark):
+    short, july = {"amount_paid": 400.0}, datetime(2025, 7, 1)
+    applied = [application(customer_id=name) for name in ("replayed", "no loan", None)]
+    paid = [
+        *[repayment(customer_id="replayed", **short)] * 9,
+        repayment(customer_id="replayed"),
+        repayment(customer_id="no loan", **short),
+        repayment(customer_id="no loan", loan_id=None),
+        repayment(customer_id="applies later", **short),
+        repayment(customer_id=None, ts=july, days_past_due=90),
+        repayment(customer_id="no loan", ts=datetime(2026, 1, 1), days_past_due=31),
+        repayment(customer_id="replayed", ts=datetime(2026, 4, 1), days_past_due=None),
+    ]
+    events = events_of(spark, [*applied, application(customer_id="applies later", ts=july)], paid)
+    arrivals, wary = input_frame(spark, "signal_arrivals", []), warning_from("avg_shortfall_per_emi", 500.0)
+    assert sorted(backtest_by_quarter(events, arrivals, "m", wary).collect()) == [
+        ("2025-Q3", "m", 2, 0, 1, 0, 0, 0, None),
+        ("2026-Q1", "m", 3, 1, 2, 1, 0.5, 1, 0.75),
+        ("2026-Q2", "m", 2, 0, 1, 0, 0, 0, None),
+    ]
+    assert backtest_by_quarter(events_of(spark, applied), arrivals, "m", wary).isEmpty()
+
+
+def test_a_backtest_shuffles_nothing_once_per_quarter(spark, monkeypatch):
+    stored = Mock(side_effect=lambda rows: rows)
+    monkeypatch.setattr(backtest, "materialize", stored)
+    events = events_of(spark, [application()], [repayment(), repayment(ts=datetime(2025, 7, 1))], [signal()])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        backtest_by_quarter(events, input_frame(spark, "signal_arrivals", []), "m", warning_from("income_k", 1.0))
+        _, _, before_quarters = (plan := plan_of(stored.call_args.args[0])).rpartition("Generate")
+    assert before_quarters.count("Exchange") == plan.count("Exchange") > 0

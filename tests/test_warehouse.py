@@ -1,6 +1,8 @@
 from unittest.mock import Mock
 
 from creditloom.operators import joins
+from creditloom.session import materialize
+from creditloom.sources.inputs import Events, read_events
 from creditloom.warehouse import build, queries, tables
 from tests.support import (
     application,
@@ -90,3 +92,12 @@ def test_a_refresh_writes_only_the_named_customers_and_can_be_repeated(spark, wo
         build.refresh_mart(mart, history, events_of(spark, [newcomer]))
     stored = mart.read_versioned().select("customer_id", "total_emis", "table_version")
     assert sorted(stored.collect()) == [("c1", 0, 0), ("new", 1, 2)]
+
+
+def test_the_history_holds_the_mart_as_of_the_end_of_each_period(spark, dirty_data):
+    events = read_events(spark, dirty_data).map(lambda rows, _: rows.selectExpr("*", "trunc(ts, 'quarter') AS begun"))
+    history = materialize(tables.mart_portfolio(events, period="begun"))
+    for day in ("DATE '2025-04-01'", "DATE '2026-07-01'"):
+        then = Events(*(rows.where(f"customer_id IS NOT NULL AND begun <= {day}") for rows in events))
+        standing = history.where(f"begun <= {day} AND (next_period IS NULL OR next_period > {day})")
+        assert_same_rows(records(standing.drop("begun", "next_period")), records(tables.mart_portfolio(then)))

@@ -24,19 +24,12 @@ def expose_raw_views(events: Events) -> Events:
 
 def table_stats(workspace: Workspace, topics: Sequence[Topic] = TOPICS) -> DataFrame:
     """Each lake table's rows, columns and version, and the lines of its topic in the quarantine."""
-    parts = []
+    stats = []
     for topic in topics:
-        lake = workspace.lake(topic)
-        events = lake.read()
-        about = {
-            "topic": literal(topic.name),
-            "table_version": literal(lake.version),
-            "column_names": literal(events.columns),
-        }
-        parts.append(events.select(*columns(about, row_count="count(*)")))
-        parts.append(workspace.rejected_lines(topic).read().select(*columns(about, rejected_lines="count(*)")))
-    totals = columns(row_count="sum(row_count)", rejected_lines="sum(rejected_lines)")
-    return union_all(parts).groupBy("topic", "table_version", "column_names").agg(*totals)
+        lake, quarantine = workspace.lake(topic), workspace.rejected_lines(topic)
+        stats.append((topic.name, lake.version, lake.read().columns, lake.count(), quarantine.count()))
+    schema = "topic string, table_version int, column_names array<string>, row_count bigint, rejected_lines bigint"
+    return small_frame(workspace.spark, stats, schema)
 
 
 def month_profile(events: Events) -> DataFrame:

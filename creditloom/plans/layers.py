@@ -37,8 +37,8 @@ def run_data_layer(workspace: Workspace, source: LineSource) -> DataFrame:
 
 def run_findings(workspace: Workspace, source: LineSource) -> dict[str, DataFrame]:
     """The analyst's run: ingest new lines, rebuild the warehouse and replace the three stored reports."""
-    ingest(workspace, source)
-    rebuild_warehouse(workspace, workspace.lake_events())
+    lake = ingest(workspace, source)
+    rebuild_warehouse(workspace, workspace.lake_events(), signal_rows=lake[SIGNALS.name].row_count)
     return publish_findings(workspace)
 
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +33,7 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its folders, its columns, and each writer's last batch."""
+    """One version of a table: its folders, its columns, each writer's last batch, and its rows if counted."""
 
     version: int = -1
     loads: list[str] = field(default_factory=list)
@@ -41,13 +41,17 @@ class Commit:
     batches: dict[str, int] = field(default_factory=dict)
     schema: dict | None = None
     note: str = ""
+    row_count: int | None = None
 
     def holds(self, batch: Batch) -> bool:
         return self.batches.get(batch.writer, -1) >= batch.number
 
 
 class Table:
-    """A stored table. `key` allows upserts; `empty_schema` lets it be read before its first write."""
+    """A stored table. `key` allows upserts; `empty_schema` lets it be read before its first write.
+
+    A `counted` table counts its rows while it writes them, so that `count` need not scan it.
+    """
 
     def __init__(
         self,
@@ -56,12 +60,14 @@ class Table:
         partition_by: Sequence[str] = (),
         key: str | None = None,
         empty_schema: str | None = None,
+        counted: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
         self.key = key
         self.empty_schema = empty_schema
+        self.counted = counted
         self._commits = DocumentFolder(spark, f"{path}/_commits")
 
     @property
@@ -91,6 +97,11 @@ class Table:
         """Whether the batch has been written already."""
         return self.commit().holds(batch)
 
+    def count(self) -> int:
+        """The rows of the latest version, from its commit if that has counted them."""
+        known = self.commit().row_count
+        return self.read().count() if known is None else known
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood at `version`, by default the latest."""
         return self.read_versioned(version).drop("table_version")
@@ -156,7 +167,7 @@ class Table:
         version = last.version + 1
         folder = f"load={version}-{uuid.uuid4().hex}"
         if mode == "replace" or last.schema is None:
-            loads, upserts, schema = [folder], [], rows.schema.jsonValue()
+            loads, upserts, schema, kept_rows = [folder], [], rows.schema.jsonValue(), 0
         else:
             self._require_columns(rows, StructType.fromJson(last.schema))
             loads, upserts = {
@@ -164,13 +175,19 @@ class Table:
                 "upsert": (last.loads, [*last.upserts, folder]),
                 "merge": (last.loads, [folder]),
             }[mode]
-            schema = last.schema
+            # An upsert does not know how many rows it replaces.
+            schema, kept_rows = last.schema, last.row_count if mode == "append" else None
         if self.partition_by:
             # Gathers a small partition into one file and still spreads a huge one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        written = Observation() if self.counted and kept_rows is not None else None
+        if written:
+            # Observed after the shuffle, in the writing stage, where a retried task counts only once.
+            rows = rows.observe(written, F.count("*").alias("rows"))
         rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/{folder}")
+        row_count = kept_rows + written.get["rows"] if written else None
         batches = last.batches | ({batch.writer: batch.number} if batch else {})
-        self._commits.create(str(version), asdict(Commit(version, loads, upserts, batches, schema, note)))
+        self._commits.create(str(version), asdict(Commit(version, loads, upserts, batches, schema, note, row_count)))
         return self
 
     def _require_columns(self, rows: DataFrame, schema: StructType) -> None:

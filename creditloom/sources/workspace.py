@@ -32,13 +32,13 @@ class Workspace:
     def lake(self, topic: Topic) -> Table:
         """A topic's events. `line_id` is null for those that were loaded in bulk."""
         schema = ddl({"line_id": "bigint", **topic.types, "year": "string", "month": "string"})
-        return self.table(f"lake/{topic.name}", partition_by=MONTH_FOLDERS, empty_schema=schema)
+        return self.table(f"lake/{topic.name}", partition_by=MONTH_FOLDERS, empty_schema=schema, counted=True)
 
     def lake_events(self) -> Events:
         return Events.per_topic(lambda topic: self.lake(topic).read())
 
     def rejected_lines(self, topic: Topic) -> Table:
-        return self.table(f"quarantine/lines/{topic.name}", empty_schema=REJECTED_LINES)
+        return self.table(f"quarantine/lines/{topic.name}", empty_schema=REJECTED_LINES, counted=True)
 
     def rejected_events(self, topic: Topic) -> Table:
         return self.table(f"quarantine/events/{topic.name}")

@@ -19,8 +19,11 @@ from creditloom.warehouse.tables import dim_customers, fact_repayments, mart_por
 log = logging.getLogger(__name__)
 
 
-def rebuild_warehouse(workspace: Workspace, events: Events) -> dict[str, int]:
-    """Replace the dimension, the fact and the mart. Returns the rows read from each topic."""
+def rebuild_warehouse(workspace: Workspace, events: Events, signal_rows: int | None = None) -> dict[str, int]:
+    """Replace the dimension, the fact and the mart. Returns the rows read from each topic.
+
+    Pass `signal_rows` if the signals have been counted already; the other topics are counted on the way.
+    """
     expose_raw_views(events)
     applied, repaid = Observation(), Observation()
 
@@ -33,7 +36,7 @@ def rebuild_warehouse(workspace: Workspace, events: Events) -> dict[str, int]:
     steps = [
         dimension_and_mart,
         lambda: workspace.table("warehouse/fact_repayments").replace(fact),
-        events.signals.count,
+        lambda: events.signals.count() if signal_rows is None else signal_rows,
     ]
     signals = in_parallel(workspace.spark, steps)[-1]
     rows = (applied.get["rows"] or 0, repaid.get["rows"], signals)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -128,6 +129,19 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.set(name, value)
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """After the `with` block, the ids of the Spark jobs that it ran."""
+    context, group, ids = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ids += context.statusTracker().getJobIdsForGroup(group)
+
+
 def pairwise_auc(scores, labels) -> float | None:
     scores, labels = np.asarray(scores), np.asarray(labels)
     signs = np.sign(scores[labels == 1][:, None] - scores[labels == 0])

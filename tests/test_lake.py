@@ -9,6 +9,7 @@ from tests.support import (
     application,
     by_key,
     connect,
+    counting_jobs,
     defined_records,
     events_of,
     input_frame,
@@ -77,3 +78,14 @@ def test_active_customers_are_close_and_blind_to_repeats(spark, dirty_data):
 
     doubled = read_events(spark, dirty_data).map(lambda rows, _: rows.union(rows))
     assert all(row.approx_customers == found[row[:2]][1] for row in profile.active_customers(doubled).collect())
+
+
+def test_table_statistics_need_no_scan(spark, workspace):
+    # The null, the blank and the corrupt line are made up for the test.
+    texts = [*[json_line(repayment())] * 2, None, "", "not json"]
+    loading.append_events(workspace, REPAYMENTS, input_frame(spark, "repayments", [repayment(customer_id=None)]))
+    loading.land_lines(workspace, REPAYMENTS, input_frame(spark, "topic_lines", topic_lines("repayments", texts)))
+    with counting_jobs(spark) as jobs:
+        (stats,) = profile.table_stats(workspace, [REPAYMENTS]).collect()
+    assert stats == ("repayments", 1, ["line_id", *REPAYMENTS.columns, "year", "month"], 3, 1)
+    assert not jobs

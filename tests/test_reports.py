@@ -1,8 +1,9 @@
 from datetime import datetime, timedelta
 
 from creditloom.reports import arrears, early_warning, findings, policy, segments
+from creditloom.sources.table import Table
 from creditloom.warehouse.tables import dim_customers, mart_portfolio
-from tests.support import application, by_key, events_of, input_frame, repayment, signal
+from tests.support import application, by_key, events_of, input_frame, plan_of, repayment, signal
 
 
 def test_a_policy_keeps_unknown_grades_and_drops_missing_ones(spark):
@@ -74,6 +75,28 @@ def test_the_findings_are_stored_whole(spark, workspace):
     assert cohort == [(1, "2025-Q1", 122, 0, 11_500, "Baseline")]
 
 
+def test_the_stored_reports_share_one_pass_and_keep_null_segments_apart(spark, workspace, monkeypatch):
+    applied = [
+        *[application()] * 2,
+        application(customer_id=None, risk_grade=None),
+        application(customer_id="c2", origination_channel=None, origination_date=None, loan_amount=None),
+        application(customer_id="c3", risk_grade="", origination_channel="", approval_turnaround_days=None),
+    ]
+    mart = workspace.mart().replace(mart_portfolio(events_of(spark, applied))).read()
+    plans, replace = [], Table.replace
+
+    def noting_the_plan(table: Table, rows):
+        plans.append(plan_of(rows))
+        return replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", noting_the_plan)
+    stored = findings.publish_findings(workspace).values()
+    alone = (findings.grade_report, findings.channel_report, findings.cohort_report)
+    assert [rows.collect() for rows in stored] == [report(mart).collect() for report in alone]
+    assert len(plans) == 3 and not any("FileScan" in plan for plan in plans)
+    assert plan_of(findings.segment_figures(mart)).count("FileScan") == 1
+
+
 def test_roll_rates_show_loans_that_stop_paying(spark):
     delays = {"cured": [45, -2, 0], "stopped": [45], "unrecorded": [None, 70], None: [1, 1]}
     paid = [

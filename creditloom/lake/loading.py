@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from creditloom.functions import columns, literal, month_text, quarter_label, year_text
 from creditloom.lake.lines import accepted, judge_lines, rejected
 from creditloom.operators.joins import fits_broadcast, keep_keys
-from creditloom.session import cached, collect_bounded, in_parallel, materialize
+from creditloom.session import cached, collect_bounded, materialize
 from creditloom.sources.schemas import Topic
 from creditloom.sources.table import Batch, Table
 from creditloom.sources.workspace import MONTH_FOLDERS, Workspace
@@ -32,11 +32,9 @@ def land_lines(workspace: Workspace, topic: Topic, lines: DataFrame, batch: Batc
     Each table remembers the `batch` on its own, so a repeat after a stop completes whichever is missing.
     """
     with cached(judge_lines(lines, topic)) as judged:
-        writes = [
-            lambda: append_events(workspace, topic, accepted(judged, topic), batch),
-            lambda: workspace.rejected_lines(topic).append(rejected(judged), batch),
-        ]
-        in_parallel(workspace.spark, writes)
+        # The first write fills the cache. Side by side, both would find it empty and parse the lines.
+        append_events(workspace, topic, accepted(judged, topic), batch)
+        workspace.rejected_lines(topic).append(rejected(judged), batch)
 
 
 def load_by_quarter(workspace: Workspace, topic: Topic, lines: DataFrame) -> None:

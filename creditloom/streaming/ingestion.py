@@ -81,8 +81,11 @@ def consume(
 
     def run(position: str, fed: Sequence[Topic]) -> None:
         def land(batch_lines: DataFrame, batch: Batch) -> None:
-            with cached(batch_lines) if len(fed) > 1 else nullcontext():
-                in_parallel(spark, (partial(land_lines, workspace, topic, batch_lines, batch) for topic in fed))
+            land_first, *others = (partial(land_lines, workspace, topic, batch_lines, batch) for topic in fed)
+            with cached(batch_lines) if others else nullcontext():
+                # The first topic fills the cache; topics that started with it would each read the files.
+                land_first()
+                in_parallel(spark, others)
 
         run_stream(lines.where(one_of("topic", (topic.name for topic in fed))), position, land, every=every)
 

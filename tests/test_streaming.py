@@ -116,6 +116,21 @@ def test_each_line_is_read_once(spark, workspace, tmp_path, rows_read, folders):
     assert sum(rows_read) == 6
 
 
+def test_no_write_starts_before_the_lines_it_shares_are_cached(spark, workspace, tmp_path, monkeypatch):
+    deliver(spark, tmp_path, "topic_lines", topic_lines("repayments", [json_line(repayment())]))
+    finished, finished_before, append = set(), {}, Table.append
+
+    def noting_the_order(table, *arguments):
+        finished_before[table.path] = set(finished)
+        finished.add(append(table, *arguments).path)
+
+    monkeypatch.setattr(Table, "append", noting_the_order)
+    ingest(workspace, line_table(tmp_path))
+    first, *others = (workspace.lake(topic).path for topic in TOPICS)
+    assert all(first in finished_before[lake] for lake in others)
+    assert all(workspace.lake(topic).path in finished_before[workspace.rejected_lines(topic).path] for topic in TOPICS)
+
+
 def test_the_streamed_mart_equals_the_batch_mart_across_restarts(spark, workspace, tmp_path):
     def catch_up() -> Table:
         return jobs.maintain_mart(workspace, Events.per_topic(lambda topic: stream_input(spark, tmp_path, topic.name)))

@@ -16,6 +16,11 @@ def file_lengths(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {status.getPath().toUri().toASCIIString(): status.getLen() for status in found if status.isFile()}
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The length of all files in and below a folder."""
+    return _file_system(spark, path).getContentSummary(_hadoop_path(spark, path)).getLength()
+
+
 class DocumentFolder:
     """A folder of write-once JSON documents."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.session import small_frame
-from creditloom.sources.files import DocumentFolder
+from creditloom.sources.files import DocumentFolder, folder_bytes
 
 # Once this many upserts wait they are merged into one. The whole table is rewritten with them only when
 # they have grown to this share of it.
@@ -116,6 +116,8 @@ class Table:
         base = self._scan(commit, commit.loads)
         if not commit.upserts:
             return base
+        if self._bytes(commit.upserts) > MAX_PENDING_SHARE * self._bytes(commit.loads):
+            return self._overlaid(base, self._scan(commit, commit.upserts))
         changed_keys = self._scan(commit, commit.upserts).selectExpr(f"{self.key} AS _changed")
         untouched = base.join(changed_keys, F.expr(f"{self.key} <=> _changed"), "left_anti")
         return untouched.unionByName(self._upserted(commit))
@@ -154,6 +156,18 @@ class Table:
         rows = rows.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows.selectExpr(*schema.names, "int(substring_index(load, '-', 1)) AS table_version")
 
+    def _bytes(self, folders: list[str]) -> int:
+        return sum(folder_bytes(self.spark, f"{self.path}/{folder}") for folder in folders)
+
+    def _overlaid(self, base: DataFrame, upserts: DataFrame) -> DataFrame:
+        """Each key's latest upsert, or else its rows of `base`, from one scan and one shuffle of both.
+
+        This suits upserts that are a large share of the table. For small ones a join can leave `base` unshuffled.
+        """
+        rows = base.selectExpr("*", "-1 AS _turn").unionByName(upserts.selectExpr("*", "table_version AS _turn"))
+        is_latest = f"_turn = max(_turn) OVER (PARTITION BY {self.key}) AS _is_latest"
+        return rows.selectExpr(*base.columns, is_latest).where("_is_latest").drop("_is_latest")
+
     def _upserted(self, commit: Commit) -> DataFrame:
         """The latest row of each upserted key."""
         rows = self._scan(commit, commit.upserts)

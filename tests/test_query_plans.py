@@ -23,6 +23,11 @@ def test_each_topic_is_shuffled_once_and_nothing_else_is(plan, name):
     assert plan(name).count("Exchange") == plan(name).count("FileScan") == 3
 
 
+def test_the_online_store_is_read_back_with_one_shuffle(plan):
+    steps = plan("stream_online_store")
+    assert (steps.count("Exchange"), steps.count("Sort "), steps.count("FileScan")) == (1, 1, 2)
+
+
 @pytest.mark.parametrize("name", ["fact_repayments", "cast_application_lines"])
 def test_row_by_row_jobs_do_not_shuffle(plan, name):
     assert "Exchange" not in plan(name)

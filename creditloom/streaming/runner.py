@@ -17,6 +17,8 @@ STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_ON_DISK = {
     f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's keys for the progress report costs a second lookup before every write.
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 PARTITIONS = "spark.sql.shuffle.partitions"
 

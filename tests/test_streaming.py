@@ -181,6 +181,22 @@ def test_alerts_and_online_features_survive_a_restart(spark, workspace, tmp_path
     assert served.select("signal_rows", "avg_cash_flow_ratio", "avg_balance_volatility").collect() == [(3, 1.5, 8000)]
 
 
+def test_the_online_store_looks_each_changed_customer_up_once(spark, workspace, tmp_path, monkeypatch):
+    states, stop = [], StreamingQuery.stop
+
+    def note_and_stop(query):
+        states.extend(state for progress in query.recentProgress for state in progress.stateOperators)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
+    signals = [*[signal()] * 2, signal(customer_id=None), signal(customer_id="", cash_flow_ratio=None)]
+    deliver(spark, tmp_path, "behavioral_signals", signals)
+    served = jobs.maintain_online_store(workspace, stream_input(spark, tmp_path, "behavioral_signals")).read()
+    features = served.select("customer_id", "signal_rows", "avg_cash_flow_ratio")
+    assert sorted(features.collect()) == [("", 1, 1), ("c1", 2, 1.2)]
+    assert sum(state.customMetrics["rocksdbGetCount"] for state in states) == 2
+
+
 @pytest.mark.parametrize(("broadcast_bytes", "listed"), [(0, 0), (10**6, 0), (0, 9)], ids=["large", "medium", "small"])
 def test_a_request_is_answered_once(spark, workspace, tmp_path, monkeypatch, rows_read, broadcast_bytes, listed):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
